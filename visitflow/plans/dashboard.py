@@ -192,7 +192,7 @@ def dashboard_tables(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -
     }
 
 
-def dashboard_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dashboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`dashboard_tables` in one long table: table, branch, item, statistic, value."""
     parts = []
     for name, df in dashboard_tables(spark, tables_dir).items():

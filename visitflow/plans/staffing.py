@@ -163,3 +163,74 @@ def staffing_request_scenarios(spark: SparkSession, tables_dir: str) -> DataFram
     return scenario_costs(
         staffing_requests(spark, tables_dir), opening_hours_demand(spark, tables_dir), shift_catalog(spark, tables_dir)
     )
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Upper-case column names with spaces turned into '_'."""
+    return df.toDF(*[c.upper().replace(" ", "_") for c in df.columns])
+
+
+def stored_day_hour(table: DataFrame) -> DataFrame:
+    """A stored visit table -> ``branch, day, hour`` as the staffing request reads it.
+
+    Names are normalized first. The day is the date of ``FECHA``; the hour comes from the
+    first column, in table order, whose name contains ``HORA_INICIO`` (an unreadable
+    value counts as hour 0). Missing columns fail the job with their names.
+    """
+    from visitflow.functions import parse_compact_date, parse_iso_datetime
+
+    df = normalize_columns(table)
+    hour_cols = [c for c in df.columns if "HORA_INICIO" in c]
+    missing = [c for c in ("SUCURSAL", "FECHA") if c not in df.columns] + ([] if hour_cols else ["*HORA_INICIO*"])
+    if missing:
+        raise ValueError(f"stored table lacks required columns: {', '.join(missing)}")
+    types = dict(df.dtypes)
+    fecha = F.col("FECHA")
+    if types["FECHA"].startswith("timestamp") or types["FECHA"] == "date":
+        day = F.to_date(fecha)
+    else:
+        day = F.coalesce(parse_compact_date(fecha), F.to_date(parse_iso_datetime(fecha)))
+    start = F.col(f"`{hour_cols[0]}`")
+    ts = start if types[hour_cols[0]].startswith("timestamp") else parse_iso_datetime(start)
+    return df.select(
+        F.col("SUCURSAL").cast("string").alias("branch"), day.alias("day"), F.coalesce(F.hour(ts), F.lit(0)).alias("hour")
+    )
+
+
+def plan_from_stored_table(
+    table: DataFrame,
+    catalog: DataFrame,
+    cost_full: float = COST_FULL,
+    cost_part: float = COST_PART,
+    capacity: int = CAPACITY,
+) -> DataFrame:
+    """Optimal plan per branch from a stored visit table (see :func:`stored_day_hour`)."""
+    day_hour = stored_day_hour(table)
+    branches = day_hour.select("branch").filter(F.col("branch").isNotNull()).distinct()
+    return plan_from_demand(demand.opening_hours_demand(day_hour, branches), catalog, cost_full, cost_part, capacity)
+
+
+def stored_table_staffing_plan(
+    spark: SparkSession,
+    tables_dir: str,
+    cost_full: float = COST_FULL,
+    cost_part: float = COST_PART,
+    capacity: int = CAPACITY,
+) -> DataFrame:
+    """The application's staffing request: ingest the upload folder, pick the default
+    table, read it afresh from storage and plan shifts for every branch in it."""
+    import uuid
+
+    from visitflow.plans import uploads
+    from visitflow.session import work_dir
+    from visitflow.sources.tables import upload_files
+
+    staffing.check_parameters(cost_full, cost_part, capacity)
+    root = work_dir(spark, "staffing_request")
+    database = f"uploads_{uuid.uuid4().hex[:12]}"
+    result = uploads.ingest(
+        spark, upload_files(spark, tables_dir), database, f"{root}/tables", staging_dir=f"{root}/records"
+    )
+    chosen = uploads.default_table(result["audit"]).first()["table_name"]
+    table = spark.read.table(f"`{database}`.`{chosen}`")
+    return plan_from_stored_table(table, shift_catalog(spark, tables_dir), cost_full, cost_part, capacity)
