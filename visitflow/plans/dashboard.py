@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.operators import cleaning, demand, metrics, stats
+from visitflow.session import work_dir
 from visitflow.sources.tables import visit_export
 
 AS_OF = metrics.AS_OF
@@ -173,6 +174,10 @@ def dashboard_tables(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -
     """
     prepared = prepare_visits(spark, tables_dir)
     metrics.check_columns(prepared, ("branch", "visit_date", "birth_date", "wait_start", "wait_min", "service_min"))
+    # Twelve tables read the prepared rows: parse them once and read the written copy.
+    path = work_dir(spark, "dashboard_rows")
+    prepared.write.parquet(path)
+    prepared = spark.read.parquet(path)
     panel = metrics.panel_rows(prepared, as_of).filter(F.col("branch").isNotNull())
     return {
         "violin": stats.kde(panel, "total_min", by=["branch"], points=200, rule="silverman", extend=2.0),
@@ -181,7 +186,9 @@ def dashboard_tables(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -
         "correlations": stats.pearson_matrix(panel, TIME_METRICS, by=["branch"], undefined=0.0),
         "age_group_daily_mean": metrics.age_group_daily_mean(panel),
         "daily_sla": metrics.sla_rates(panel, by=["branch", "visit_date"]),
-        "total_time_density": total_time_density_histogram(spark, tables_dir),
+        "total_time_density": stats.histogram(prepared, "total_min", 40).withColumn(
+            "density", F.col("count") / (F.col("upper") - F.col("lower"))
+        ),
         "weekday_wait_histogram": stats.histogram(prepared, "wait_min", 40, by=["weekday"], bin_by=[]),
         "hourly_demand_matrix": demand.hourly_demand_matrix(prepared),
         "hourly_demand": demand.hourly_demand(prepared),
