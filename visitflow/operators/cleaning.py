@@ -110,7 +110,10 @@ def quartile_fences(df: DataFrame, col: str, k: float = 1.5, accuracy: int | Non
 
 
 def within_fences(col: str, fences: Column) -> Column:
-    """Inclusive fence test; null fences (empty input) keep nothing."""
+    """Inclusive fence test; null fences (empty input) keep nothing.
+
+    Both bounds come from the same scalar subquery, which adaptive execution runs once.
+    """
     return F.coalesce(F.col(col).between(fences[0], fences[1]), F.lit(False))
 
 
