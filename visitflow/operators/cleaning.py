@@ -263,6 +263,42 @@ def write_cohort_exports(cohorts: DataFrame, out_dir: str) -> dict[str, str]:
     return written
 
 
+def filter_min_date(df: DataFrame, cols: Sequence[str], floor: str = "2000-01-01") -> DataFrame:
+    """Parse each present column of ``cols`` (yyyymmdd, else ISO date-time) in place and
+    keep rows where all of them are set and not before ``floor``. One fused filter."""
+    from visitflow.functions import parse_mixed_datetime
+
+    present = [c for c in cols if c in df.columns]
+    df = df.withColumns({c: parse_mixed_datetime(F.col(f"`{c}`")) for c in present})
+    limit = F.lit(floor).cast("timestamp_ntz")
+    cond = F.lit(True)
+    for c in present:
+        cond = cond & F.coalesce(F.col(f"`{c}`") >= limit, F.lit(False))
+    return df.filter(cond)
+
+
+def min_date_audit(df: DataFrame, cols: Sequence[str], floor: str = "2000-01-01") -> DataFrame:
+    """Rows :func:`filter_min_date` rejects, per column: ``column_name, rejected``.
+
+    A row counts once, against the first listed present column it fails; every present
+    column is reported, zeros included. One aggregation pass.
+    """
+    from visitflow.functions import parse_mixed_datetime
+
+    present = [c for c in cols if c in df.columns]
+    limit = F.lit(floor).cast("timestamp_ntz")
+    first = None
+    for c in present:
+        ts = parse_mixed_datetime(F.col(f"`{c}`"))
+        fails = ~F.coalesce(ts >= limit, F.lit(False))
+        first = F.when(fails, F.lit(c)) if first is None else first.when(fails, F.lit(c))
+    if first is None:
+        return df.sparkSession.createDataFrame([], "column_name string, rejected bigint")
+    counts = df.agg(*[F.count_if(first == F.lit(c)).alias(f"c{i}") for i, c in enumerate(present)])
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("rejected")) for i, c in enumerate(present)])
+    return counts.select(F.explode(cells).alias("_c")).select("_c.*")
+
+
 def validation_reasons(raw: DataFrame) -> DataFrame:
     """Every raw row with ``reasons``: the cleaning rules it breaks, in alphabetical order.
 

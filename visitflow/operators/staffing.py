@@ -20,6 +20,7 @@ branch's visits ever reach Python.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
 
 import pandas as pd
@@ -53,20 +54,24 @@ def min_cost_cover(required: Sequence[int], shifts: Sequence[tuple[int, int, flo
     ``shifts`` are ``(first_index, length, cost)`` with costs >= 0; a shift covers hour
     indexes first .. first + length - 1. Returns ``(headcounts, objective)``, or ``None``
     when some required hour is covered by no shift. Ties resolve the same way every time.
+
+    Successive shortest paths from a super source (feeding every node with supply) to a
+    super sink, each found by Dijkstra on reduced costs; node potentials keep reduced
+    costs non-negative after every augmentation.
     """
     hours = len(required)
-    nodes = hours + 1
-    # Arc lists: head, cost, residual capacity, index of the paired reverse arc.
+    source, sink = hours + 1, hours + 2
+    nodes = hours + 3
     head: list[int] = []
     cost: list[float] = []
     cap: list[float] = []
     out: list[list[int]] = [[] for _ in range(nodes)]
 
-    def add_arc(u: int, v: int, c: float) -> int:
+    def add_arc(u: int, v: int, c: float, capacity: float = _INF) -> int:
         idx = len(head)
         head.extend([v, u])
         cost.extend([c, -c])
-        cap.extend([_INF, 0.0])
+        cap.extend([capacity, 0.0])
         out[u].append(idx)
         out[v].append(idx + 1)
         return idx
@@ -75,62 +80,64 @@ def min_cost_cover(required: Sequence[int], shifts: Sequence[tuple[int, int, flo
     for first, length, c in shifts:
         if first < 0 or length <= 0 or first + length > hours:
             raise ValueError(f"shift ({first}, {length}) does not fit {hours} hours")
+        if c < 0:
+            raise ValueError("shift costs must not be negative")
         shift_arcs.append(add_arc(first, first + length, float(c)))
     for h in range(hours):
         add_arc(h + 1, h, 0.0)
 
-    supply = [0] * nodes
+    supply = [0] * (hours + 1)
     prev = 0
     for h in range(hours):
-        r = int(required[h])
+        r = max(0, int(required[h]))
         supply[h] += r - prev
         prev = r
     supply[hours] -= prev
-
-    while True:
-        sources = [u for u in range(nodes) if supply[u] > 0]
-        if not sources:
-            break
+    total = 0
+    for u, b in enumerate(supply):
+        if b > 0:
+            add_arc(source, u, 0.0, float(b))
+            total += b
+        elif b < 0:
+            add_arc(u, sink, 0.0, float(-b))
+
+    potential = [0.0] * nodes
+    sent = 0
+    while sent < total:
         dist = [_INF] * nodes
         via = [-1] * nodes
-        for u in sources:
-            dist[u] = 0.0
-        for _ in range(nodes):
-            changed = False
-            for u in range(nodes):
-                if dist[u] == _INF:
-                    continue
-                for a in out[u]:
-                    if cap[a] > 0:
-                        v = head[a]
-                        nd = dist[u] + cost[a]
-                        if nd < dist[v] - 1e-12:
-                            dist[v] = nd
-                            via[v] = a
-                            changed = True
-            if not changed:
-                break
-        sinks = [v for v in range(nodes) if supply[v] < 0 and dist[v] < _INF]
-        if not sinks:
+        dist[source] = 0.0
+        heap = [(0.0, source)]
+        while heap:
+            d, u = heapq.heappop(heap)
+            if d > dist[u]:
+                continue
+            for a in out[u]:
+                if cap[a] > 0:
+                    v = head[a]
+                    nd = d + max(0.0, cost[a] + potential[u] - potential[v])
+                    if nd < dist[v] - 1e-12:
+                        dist[v] = nd
+                        via[v] = a
+                        heapq.heappush(heap, (nd, v))
+        if dist[sink] == _INF:
             return None
-        t = min(sinks, key=lambda v: (dist[v], v))
-        # Walk back to a source (the only reached nodes without a predecessor arc) and
-        # find the bottleneck on the way.
-        amount = -supply[t]
-        v = t
-        path = []
-        while via[v] != -1:
+        for v in range(nodes):
+            if dist[v] < _INF:
+                potential[v] += dist[v]
+        amount = _INF
+        v = sink
+        while v != source:
             a = via[v]
-            path.append(a)
             amount = min(amount, cap[a])
             v = head[a ^ 1]
-        s = v
-        amount = min(amount, supply[s])
-        for a in path:
+        v = sink
+        while v != source:
+            a = via[v]
             cap[a] -= amount
             cap[a ^ 1] += amount
-        supply[s] -= amount
-        supply[t] += amount
+            v = head[a ^ 1]
+        sent += amount
 
     counts = [int(round(cap[a + 1])) for a in shift_arcs]
     objective = float(sum(n * float(c) for n, (_, _, c) in zip(counts, shifts)))
@@ -226,10 +233,12 @@ def optimize_shifts(
     cost_basis: str = "shift",
     first: int = OPEN_HOUR,
     last: int = CLOSE_HOUR,
+    keys: Sequence[str] = ("branch",),
 ) -> DataFrame:
     """Per branch, an optimal plan: ``branch, shift_id, kind, headcount, objective``.
 
-    ``required`` has ``branch, hour, required`` for the hours first..last. With
+    ``required`` has ``branch, hour, required`` for the hours first..last. ``keys`` are
+    the (string) columns that identify one plan, ``branch`` by default. With
     ``cost_basis="shift"`` each shift is charged its kind's rate once; with ``"hour"`` the
     rate is charged per hour of the shift. Zero headcounts are returned too.
     """
@@ -252,9 +261,10 @@ def optimize_shifts(
                 need[int(h) - first] = int(r)
         res = min_cost_cover(need, arcs)
         counts, objective = res if res is not None else ([None] * len(arcs), None)
+        out = {k: [pdf[k].iloc[0]] * len(shifts) for k in keys}
         return pd.DataFrame(
             {
-                "branch": [pdf["branch"].iloc[0]] * len(shifts),
+                **out,
                 "shift_id": [s[0] for s in shifts],
                 "kind": [s[1] for s in shifts],
                 "headcount": pd.array(counts, dtype="Int64"),
@@ -262,8 +272,9 @@ def optimize_shifts(
             }
         )
 
-    schema = "branch string, shift_id string, kind string, headcount bigint, objective double"
-    return required.select("branch", "hour", "required").groupBy("branch").applyInPandas(plan, schema)
+    key_schema = ", ".join(f"{k} string" for k in keys)
+    schema = f"{key_schema}, shift_id string, kind string, headcount bigint, objective double"
+    return required.select(*keys, "hour", "required").groupBy(*keys).applyInPandas(plan, schema)
 
 
 def branch_frontiers(

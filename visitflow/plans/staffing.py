@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.operators import demand, staffing
+from visitflow.operators.projection import normalize_columns
 from visitflow.sources.tables import shift_catalog, staffing_requests, visit_export
 
 # Roster and report parameters of the application's staffing form.
@@ -165,11 +166,6 @@ def staffing_request_scenarios(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def normalize_columns(df: DataFrame) -> DataFrame:
-    """Upper-case column names with spaces turned into '_'."""
-    return df.toDF(*[c.upper().replace(" ", "_") for c in df.columns])
-
-
 def stored_day_hour(table: DataFrame) -> DataFrame:
     """A stored visit table -> ``branch, day, hour`` as the staffing request reads it.
 
@@ -234,3 +230,44 @@ def stored_table_staffing_plan(
     chosen = uploads.default_table(result["audit"]).first()["table_name"]
     table = spark.read.table(f"`{database}`.`{chosen}`")
     return plan_from_stored_table(table, shift_catalog(spark, tables_dir), cost_full, cost_part, capacity)
+
+
+def weekday_staffing_plan(
+    spark: SparkSession,
+    tables_dir: str,
+    cost_full: float = COST_FULL,
+    cost_part: float = COST_PART,
+    capacity: int = CAPACITY,
+) -> DataFrame:
+    """Per branch and weekday, the cheapest shifts covering that weekday's mean demand.
+
+    Demand is counted as for :func:`staffing_plan` (visit date, hour of the wait start,
+    hours 6..19) and averaged over the days of each weekday on which the cell had visits;
+    every branch gets a plan for each weekday it has visit days on, with zero demand where
+    no visit fell in opening hours.
+    """
+    from visitflow.functions import weekday_name
+
+    staffing.check_parameters(cost_full, cost_part, capacity)
+    raw = visit_export(spark, tables_dir)
+    day_hour = demand.export_day_hour(raw).withColumn("weekday", weekday_name(F.col("day")))
+    open_rows = day_hour.filter(F.col("hour").between(demand.OPEN_HOUR, demand.CLOSE_HOUR))
+    cells = (
+        open_rows.filter(F.col("branch").isNotNull() & F.col("day").isNotNull())
+        .groupBy("branch", "weekday", "day", "hour")
+        .agg(F.count(F.lit(1)).alias("visits"))
+    )
+    means = cells.groupBy("branch", "weekday", "hour").agg(F.avg("visits").alias("demand"))
+    grid = (
+        day_hour.filter(F.col("branch").isNotNull() & F.col("day").isNotNull())
+        .select("branch", "weekday")
+        .distinct()
+        .select("branch", "weekday", F.explode(F.sequence(F.lit(demand.OPEN_HOUR), F.lit(demand.CLOSE_HOUR))).alias("hour"))
+    )
+    demand_df = grid.join(means, ["branch", "weekday", "hour"], "left").select(
+        "branch", "weekday", "hour", F.coalesce("demand", F.lit(0.0)).alias("demand")
+    )
+    required = staffing.required_staff(demand_df, capacity)
+    return staffing.optimize_shifts(
+        required, shift_catalog(spark, tables_dir), cost_full, cost_part, "shift", keys=("branch", "weekday")
+    )
