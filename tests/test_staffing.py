@@ -95,3 +95,23 @@ def test_plan_job(spark):
     assert {r.branch: r.objective for r in hourly}["A"] == 1440.0
     coverage = staffing.shift_coverage(required.select("branch", "hour").filter("branch = 'A'"), catalog)
     assert coverage.count() == 7 * 8 + 11 * 4
+
+
+def test_request_parsing(spark):
+    from visitflow.plans.staffing import parse_requests
+
+    # Made-up form submissions.
+    forms = [
+        (1, None, None, None),
+        (2, " 160 ", "1e2", "+12"),
+        (3, "150,5", "90", "10"),
+        (4, "abc", "90", "10"),
+        (5, "150", "-1", "10"),
+        (6, "150", "90", "0"),
+        (7, "150", "90", "10.5"),
+        (8, "", "90", "10"),
+        (9, "0", "0.5", "3"),
+    ]
+    df = spark.createDataFrame(forms, "request_id bigint, t_cost_full string, t_cost_part string, t_capacity string")
+    got = {r.request_id: (r.cost_full, r.cost_part, r.capacity) for r in parse_requests(df).collect()}
+    assert got == {1: (150.0, 90.0, 10), 2: (160.0, 100.0, 12), 9: (0.0, 0.5, 3)}
