@@ -111,6 +111,7 @@ def test_request_parsing(spark):
         (7, "150", "90", "10.5"),
         (8, "", "90", "10"),
         (9, "0", "0.5", "3"),
+        (10, "1e400", "90", "10"),
     ]
     df = spark.createDataFrame(forms, "request_id bigint, t_cost_full string, t_cost_part string, t_capacity string")
     got = {r.request_id: (r.cost_full, r.cost_part, r.capacity) for r in parse_requests(df).collect()}

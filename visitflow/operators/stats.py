@@ -116,7 +116,9 @@ def histogram(
     """
     bin_by = list(by) if bin_by is None else list(bin_by)
     by = list(by)
-    vals = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    # Rows shrink to (group, value, count) before anything is joined, so a group holding
+    # most rows never sends them through a join, only its distinct values.
+    vals = value_counts(df, value, by).withColumnRenamed("value", "_v")
     nb = F.lit(bins) if isinstance(bins, int) else bins
     rng = vals.groupBy(*bin_by).agg(F.min("_v").alias("_mn"), F.max("_v").alias("_mx"))
     rng = rng.select(
@@ -128,9 +130,9 @@ def histogram(
     rng = rng.select(*bin_by, "_lo", "_w", "_nb")
     counted = (
         _attach(vals, rng, bin_by)
-        .select(*by, _bin_of(F.col("_v"), F.col("_lo"), F.col("_w"), F.col("_nb")).alias("bin"))
+        .select(*by, "cnt", _bin_of(F.col("_v"), F.col("_lo"), F.col("_w"), F.col("_nb")).alias("bin"))
         .groupBy(*by, "bin")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum("cnt").alias("count"))
     )
     # The grid: every group present, every bin of its edge set.
     groups = vals.select(*by).distinct() if by else None

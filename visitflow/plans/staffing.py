@@ -120,9 +120,10 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         number("t_cost_part", COST_PART).alias("cost_part"),
         capacity.alias("capacity"),
     )
+    finite = float("inf")
     ok = (
-        F.col("cost_full").isNotNull() & (F.col("cost_full") >= 0) & ~F.isnan("cost_full")
-        & F.col("cost_part").isNotNull() & (F.col("cost_part") >= 0) & ~F.isnan("cost_part")
+        F.col("cost_full").isNotNull() & (F.col("cost_full") >= 0) & (F.col("cost_full") < finite)
+        & F.col("cost_part").isNotNull() & (F.col("cost_part") >= 0) & (F.col("cost_part") < finite)
         & F.col("capacity").isNotNull() & (F.col("capacity") > 0)
     )
     return parsed.filter(ok)
