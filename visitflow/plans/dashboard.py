@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from visitflow.operators import cleaning, demand, metrics, stats
 from visitflow.session import work_dir
-from visitflow.sources.tables import visit_export
+from visitflow.sources.tables import balanced, visit_export
 
 AS_OF = metrics.AS_OF
 TIME_METRICS = ["wait_min", "service_min", "total_min"]
@@ -172,7 +172,7 @@ def dashboard_tables(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -
     The six per-branch panels see the panel rows; the hourly, daily, histogram and
     mean-time tables see every prepared row.
     """
-    prepared = prepare_visits(spark, tables_dir)
+    prepared = metrics.prepare_visits(balanced(visit_export(spark, tables_dir)))
     metrics.check_columns(prepared, ("branch", "visit_date", "birth_date", "wait_start", "wait_min", "service_min"))
     # Twelve tables read the prepared rows: parse them once and read the written copy.
     path = work_dir(spark, "dashboard_rows")

@@ -14,6 +14,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than the cluster has cores before heavy writes.
+
+    A table stored as one large row group is read by a single task; jobs that then write
+    several times its size (exploded cohorts, staged rows, split outputs) would write from
+    that one task. A round-robin repartition spreads the work. A scan with enough splits,
+    as any large table has, is returned unchanged, so this adds no shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def visit_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "visit_export")
 
