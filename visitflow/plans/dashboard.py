@@ -116,6 +116,17 @@ def hourly_long_wait_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.sla_rates(prepared, by=["branch", "hour"]).select("branch", "hour", "visits", "pct_breach")
 
 
+def service_hour_breach_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service and hour of arrival: visits and the share waiting over 20 minutes.
+
+    Shows which studies back up at which hours (for example the morning peak). Prepared
+    rows with a service; a missing wait counts as a visit that did not breach.
+    """
+    prepared = prepare_visits(spark, tables_dir).filter(F.col("service").isNotNull())
+    prepared = prepared.withColumn("hour", F.hour("wait_start"))
+    return metrics.sla_rates(prepared, by=["service", "hour"]).select("service", "hour", "visits", "pct_breach")
+
+
 def age_group_wait_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     panel = _branch_panel(spark, tables_dir)
     return panel.groupBy("branch", "age_group").agg(

@@ -19,6 +19,7 @@ _MODULES = {
     dashboard_sql: [
         "prepare_visits", "hourly_demand", "hourly_demand_matrix", "branch_peak_hours", "weekday_hour_demand",
         "daily_volume", "branch_mean_total_time", "monthly_sla_trend", "hourly_long_wait_share",
+        "service_hour_breach_matrix",
         "branch_daily_sla", "branch_daily_mean_service", "age_group_wait_summary", "branch_age_group_daily_mean",
         "branch_wait_service_trend", "branch_time_correlations", "total_time_density_histogram",
         "weekday_wait_histogram", "patient_age_groups", "branch_service_level_scorecard",
