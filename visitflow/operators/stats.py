@@ -127,7 +127,8 @@ def histogram(
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"),
     )
     rng = rng.withColumn("_nb", nb.cast("int")).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_nb"))
-    rng = rng.select(*bin_by, "_lo", "_w", "_nb")
+    # An input without values has no range and gives no bins.
+    rng = rng.select(*bin_by, "_lo", "_w", "_nb").filter(F.col("_lo").isNotNull())
     counted = (
         _attach(vals, rng, bin_by)
         .select(*by, "cnt", _bin_of(F.col("_v"), F.col("_lo"), F.col("_w"), F.col("_nb")).alias("bin"))
