@@ -68,3 +68,29 @@ def test_approx_fences_stay_within_rank_error(spark):
     approx = cleaning.no_outliers_raw(raw, accuracy=10000).count()
     assert abs(exact - approx) <= 0.002 * len(pairs)
     assert cleaning.no_outliers_raw(raw).filter(F.col("TEPMinutos") == 5000.0).count() == 0
+
+
+def test_generic_filters(spark):
+    pairs = [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 6), (7, 11), (100, 50)]
+    df = spark.createDataFrame([(float(w), float(s)) for w, s in pairs], "wait_min double, service_min double")
+    kept = sorted((r.wait_min, r.service_min) for r in cleaning.filter_iqr(df, ["wait_min", "service_min"]).collect())
+    assert kept == [(float(i), float(i)) for i in range(1, 7)]
+    mixed = spark.createDataFrame(
+        [(-1.0, 2.0), (3.0, float("nan")), (None, 1.0), (20.0, 1.0), (240.0, 1000.0), (241.0, 5.0)],
+        "wait_min double, service_min double",
+    )
+    assert cleaning.drop_incomplete(mixed).count() == 4
+    assert cleaning.drop_incomplete(mixed, ["wait_min"]).count() == 5
+    assert cleaning.filter_non_negative(mixed.na.drop()).count() == 3
+    assert cleaning.filter_long_waits(mixed).count() == 2
+
+
+def test_filter_chronological(spark):
+    import datetime as dt
+
+    t = dt.datetime(2024, 3, 4, 8)
+    df = spark.createDataFrame(
+        [(t, t + dt.timedelta(minutes=5)), (t, t), (t, t - dt.timedelta(minutes=1)), (t, None)],
+        "wait_start timestamp_ntz, wait_end timestamp_ntz",
+    )
+    assert cleaning.filter_chronological(df).count() == 2

@@ -88,3 +88,13 @@ def test_constant_sides(spark):
     assert zeros[("y", "y")] == 0.0 and zeros[("x", "x")] == 1.0
     one = stats.ols_trend(_pairs(spark, [(1, 1)]), "x", "y").first()
     assert (one.slope, one.intercept, one.r2) == (None, None, None)
+
+
+def test_fitted_values(spark):
+    df = spark.createDataFrame(
+        [("a", 1.0, 2.0), ("a", 2.0, 1.0), ("a", 3.0, 4.0), ("a", 4.0, 3.0), ("b", 1.0, 5.0), ("b", 2.0, 5.0)],
+        "g string, x double, y double",
+    )
+    fitted = {(r.g, r.x): r.fitted for r in stats.ols_fitted(df, "x", "y", by=["g"]).collect()}
+    assert fitted[("a", 1.0)] == pytest.approx(1.6) and fitted[("a", 4.0)] == pytest.approx(3.4)
+    assert fitted[("b", 2.0)] == pytest.approx(5.0)
