@@ -84,18 +84,29 @@ def export_day_hour(raw: DataFrame, day_col: str = "TEPFechaEspera", time_col: s
 
 def opening_hours_demand(
     day_hour: DataFrame,
-    branches: DataFrame,
+    branches: DataFrame | None = None,
     first: int = OPEN_HOUR,
     last: int = CLOSE_HOUR,
 ) -> DataFrame:
-    """Mean demand on the full grid of hours first..last for every branch in ``branches``.
+    """Mean demand on the full grid of hours first..last for every branch.
 
-    ``day_hour`` has ``branch, day, hour``. Hours without visits get 0 and other hours are
+    ``day_hour`` has ``branch, day, hour``. Rows are counted once per (branch, day, hour),
+    keeping rows without a day or outside the hours; the branch list defaults to every
+    branch of those counts, so one scan of the input serves both the grid and the means
+    (Spark reuses the shared shuffle). Hours without visits get 0 and other hours are
     discarded; a branch with no usable rows still gets a full row of zeros.
     """
-    cells = cell_counts(day_hour.filter(F.col("hour").between(first, last)))
-    demand = mean_over_days(cells)
-    out = hour_grid(branches, first, last).join(demand, ["branch", "hour"], "left")
+    all_cells = (
+        day_hour.select("branch", "day", F.col("hour").cast("int").alias("hour"))
+        .filter(F.col("branch").isNotNull())
+        .groupBy("branch", "day", "hour")
+        .agg(F.count(F.lit(1)).alias("visits"))
+    )
+    if branches is None:
+        branches = all_cells.select("branch").distinct()
+    usable = all_cells.filter(F.col("day").isNotNull() & F.col("hour").between(first, last))
+    means = mean_over_days(usable)
+    out = hour_grid(branches, first, last).join(means, ["branch", "hour"], "left")
     return out.select(
         "branch", F.col("hour").cast("int"), F.coalesce(F.col("demand"), F.lit(0.0)).cast("double").alias("demand")
     )

@@ -23,7 +23,7 @@ MAX_DISTINCT_CAPACITIES = 100_000
 
 def branch_demand(raw: DataFrame) -> DataFrame:
     """Export -> mean demand of every branch on hours 6..19 (zeros included)."""
-    return demand.opening_hours_demand(demand.export_day_hour(raw), demand.distinct_branches(raw))
+    return demand.opening_hours_demand(demand.export_day_hour(raw))
 
 
 def opening_hours_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,9 +202,7 @@ def plan_from_stored_table(
     capacity: int = CAPACITY,
 ) -> DataFrame:
     """Optimal plan per branch from a stored visit table (see :func:`stored_day_hour`)."""
-    day_hour = stored_day_hour(table)
-    branches = day_hour.select("branch").filter(F.col("branch").isNotNull()).distinct()
-    return plan_from_demand(demand.opening_hours_demand(day_hour, branches), catalog, cost_full, cost_part, capacity)
+    return plan_from_demand(demand.opening_hours_demand(stored_day_hour(table)), catalog, cost_full, cost_part, capacity)
 
 
 def stored_table_staffing_plan(
