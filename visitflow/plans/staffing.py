@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from visitflow.operators import demand, staffing
 from visitflow.operators.projection import normalize_columns
+from visitflow.session import materialize
 from visitflow.sources.tables import shift_catalog, staffing_requests, visit_export
 
 # Roster and report parameters of the application's staffing form.
@@ -67,7 +68,7 @@ def staffing_plan(
 
 def optimize_shifts(spark: SparkSession, tables_dir: str, capacity: int = CAPACITY) -> DataFrame:
     """Least cost per branch when shifts are charged per shift and per hour worked."""
-    required = required_staff(spark, tables_dir, capacity)
+    required = materialize(required_staff(spark, tables_dir, capacity))
     catalog = shift_catalog(spark, tables_dir)
     per_basis = []
     for basis in ("shift", "hour"):
@@ -83,7 +84,7 @@ def optimize_shifts(spark: SparkSession, tables_dir: str, capacity: int = CAPACI
 def hourly_roster(spark: SparkSession, tables_dir: str, capacity: int = CAPACITY) -> DataFrame:
     raw = visit_export(spark, tables_dir)
     catalog = shift_catalog(spark, tables_dir)
-    required = staffing.required_staff(branch_demand(raw), capacity)
+    required = materialize(staffing.required_staff(branch_demand(raw), capacity))
     plan = staffing.optimize_shifts(required, catalog, COST_FULL, COST_PART, "shift")
     coverage = staffing.shift_coverage(required, catalog)
     return staffing.hourly_roster(plan, coverage, required, capacity)
@@ -140,6 +141,8 @@ def scenario_costs(requests: DataFrame, demand_df: DataFrame, catalog: DataFrame
     capacities bounded by demand, not by the number of requests.
     """
     valid = parse_requests(requests)
+    # One row per branch and opening hour, read three times below.
+    demand_df = materialize(demand_df)
     max_demand = demand_df.select(F.max("demand")).scalar()
     cap_key = F.least(F.col("capacity"), F.greatest(F.ceil(max_demand), F.lit(1)).cast("int"))
     valid = valid.withColumn("cap_key", cap_key.cast("int"))

@@ -82,3 +82,13 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df):
+    """Checkpoint a small intermediate that several steps read, cutting its lineage.
+
+    The rows are written to the shared checkpoint folder, so later steps neither
+    recompute the scan behind them nor lose them with an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
