@@ -240,7 +240,7 @@ def no_outliers_raw(raw: DataFrame, k: float = 1.5, accuracy: int | None = 10000
 
 
 def write_cohort_exports(cohorts: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write each cohort as a headed CSV folder, the way the cleaning notebook exports them.
+    """Write each exported cohort as a headed CSV folder.
 
     ``no_outliers`` and ``long_wait`` are written without the derived columns; the two
     ``_valid`` cohorts with ``within_sla``, ``wait_start`` and ``wait_end``. Returns the

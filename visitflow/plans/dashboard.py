@@ -20,10 +20,12 @@ TIME_METRICS = ["wait_min", "service_min", "total_min"]
 
 
 def prepare_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard visits: parsed dates and times, rows without a wait or service start dropped, total minutes and weekday added."""
     return metrics.prepare_visits(visit_export(spark, tables_dir))
 
 
 def panel_rows(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Prepared visits with a readable birth date and a visit date, with age and age group."""
     return metrics.panel_rows(prepare_visits(spark, tables_dir), as_of)
 
 
@@ -38,23 +40,28 @@ def branch_violin_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def branch_wait_service_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch, the least-squares line of service minutes on wait minutes."""
     return stats.ols_trend(_branch_panel(spark, tables_dir), "wait_min", "service_min", by=["branch"])
 
 
 def branch_daily_mean_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch and visit date, visits and mean service minutes; days without visits are absent."""
     out = metrics.daily_mean(_branch_panel(spark, tables_dir), "service_min")
     return out.select("branch", "visit_date", "visits", "mean_service")
 
 
 def branch_time_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch, Pearson correlations of wait, service and total minutes; undefined cells are 0."""
     return stats.pearson_matrix(_branch_panel(spark, tables_dir), TIME_METRICS, by=["branch"], undefined=0.0)
 
 
 def branch_age_group_daily_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch, mean daily visits of each of the four age groups, 0 for groups never seen."""
     return metrics.age_group_daily_mean(_branch_panel(spark, tables_dir))
 
 
 def branch_daily_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch and visit date, visits and the percentage within the 20-minute target."""
     rates = metrics.sla_rates(_branch_panel(spark, tables_dir), by=["branch", "visit_date"])
     return rates.select("branch", "visit_date", "visits", "pct_within")
 
@@ -71,31 +78,38 @@ def weekday_wait_histogram(spark: SparkSession, tables_dir: str, bins: int = 40)
 
 
 def hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean visits per branch and hour of day, over the days on which that hour had visits."""
     return demand.hourly_demand(prepare_visits(spark, tables_dir))
 
 
 def hourly_demand_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly demand as an hour x branch grid, empty cells 0."""
     return demand.hourly_demand_matrix(prepare_visits(spark, tables_dir))
 
 
 def branch_peak_hours(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The three busiest hours of each branch by mean demand, ties to the earlier hour."""
     return demand.peak_hours(hourly_demand(spark, tables_dir), k)
 
 
 def weekday_hour_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean visits per branch, weekday and hour, with the number of days seen."""
     return demand.weekday_hour_demand(prepare_visits(spark, tables_dir))
 
 
 def patient_age_groups(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Every export row with the patient's age and age group as of a fixed date."""
     return metrics.patient_ages(visit_export(spark, tables_dir), as_of)
 
 
 def branch_mean_total_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch, visits and mean total (wait plus service) minutes."""
     prepared = prepare_visits(spark, tables_dir).filter(F.col("branch").isNotNull())
     return prepared.groupBy("branch").agg(F.count(F.lit(1)).alias("visits"), F.avg("total_min").alias("mean_total"))
 
 
 def daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per visit date and branch, for the daily volume chart."""
     prepared = prepare_visits(spark, tables_dir)
     return (
         prepared.filter(F.col("branch").isNotNull() & F.col("visit_date").isNotNull())
@@ -105,12 +119,14 @@ def daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_sla_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch and calendar month, visits and the percentage within the 20-minute target."""
     prepared = prepare_visits(spark, tables_dir).filter(F.col("branch").isNotNull() & F.col("visit_date").isNotNull())
     prepared = prepared.withColumn("month", F.trunc("visit_date", "month"))
     return metrics.sla_rates(prepared, by=["branch", "month"]).select("branch", "month", "visits", "pct_within")
 
 
 def hourly_long_wait_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch and hour of arrival, visits and the percentage waiting over 20 minutes."""
     prepared = prepare_visits(spark, tables_dir).filter(F.col("branch").isNotNull())
     prepared = prepared.withColumn("hour", F.hour("wait_start"))
     return metrics.sla_rates(prepared, by=["branch", "hour"]).select("branch", "hour", "visits", "pct_breach")
@@ -128,6 +144,7 @@ def service_hour_breach_matrix(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def age_group_wait_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch and age group, visits and mean wait and service minutes."""
     panel = _branch_panel(spark, tables_dir)
     return panel.groupBy("branch", "age_group").agg(
         F.count(F.lit(1)).alias("visits"), F.avg("wait_min").alias("mean_wait"), F.avg("service_min").alias("mean_service")
@@ -152,6 +169,7 @@ def branch_service_level_scorecard(spark: SparkSession, tables_dir: str) -> Data
 
 
 def branch_service_wait_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch and service over complete rows: visits, mean wait and service, breach rate."""
     rows = _complete_rows(spark, tables_dir)
     return rows.groupBy("branch", "service").agg(
         F.count(F.lit(1)).alias("visits"),

@@ -12,7 +12,7 @@ from visitflow.operators.projection import normalize_columns
 from visitflow.session import materialize
 from visitflow.sources.tables import shift_catalog, staffing_requests, visit_export
 
-# Roster and report parameters of the application's staffing form.
+# Default costs per shift and patients served per employee and hour.
 CAPACITY = staffing.DEFAULT_CAPACITY
 COST_FULL = staffing.DEFAULT_COST_FULL
 COST_PART = staffing.DEFAULT_COST_PART
@@ -28,15 +28,18 @@ def branch_demand(raw: DataFrame) -> DataFrame:
 
 
 def opening_hours_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean demand of every branch on hours 6..19, zeros included: the input of staff planning."""
     return branch_demand(visit_export(spark, tables_dir))
 
 
 def shift_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every branch and opening hour paired with the catalogue shifts covering it."""
     branches = demand.distinct_branches(visit_export(spark, tables_dir))
     return staffing.shift_coverage(demand.hour_grid(branches), shift_catalog(spark, tables_dir))
 
 
 def required_staff(spark: SparkSession, tables_dir: str, capacity: int = CAPACITY) -> DataFrame:
+    """Staff needed per branch and opening hour: max(1, ceil(demand / capacity))."""
     return staffing.required_staff(opening_hours_demand(spark, tables_dir), capacity)
 
 
@@ -82,6 +85,7 @@ def optimize_shifts(spark: SparkSession, tables_dir: str, capacity: int = CAPACI
 
 
 def hourly_roster(spark: SparkSession, tables_dir: str, capacity: int = CAPACITY) -> DataFrame:
+    """Per branch and hour, staff on duty under the optimal plan, their capacity, demand and requirement."""
     raw = visit_export(spark, tables_dir)
     catalog = shift_catalog(spark, tables_dir)
     required = materialize(staffing.required_staff(branch_demand(raw), capacity))
@@ -91,6 +95,7 @@ def hourly_roster(spark: SparkSession, tables_dir: str, capacity: int = CAPACITY
 
 
 def hourly_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch and hour, the cost of the staff on duty, each charged their kind's rate."""
     return staffing.hourly_cost(hourly_roster(spark, tables_dir), COST_FULL, COST_PART)
 
 
@@ -165,6 +170,7 @@ def scenario_costs(requests: DataFrame, demand_df: DataFrame, catalog: DataFrame
 
 
 def staffing_request_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least staffing cost of every branch under each valid submitted form's costs and capacity."""
     return scenario_costs(
         staffing_requests(spark, tables_dir), opening_hours_demand(spark, tables_dir), shift_catalog(spark, tables_dir)
     )
@@ -215,7 +221,7 @@ def stored_table_staffing_plan(
     cost_part: float = COST_PART,
     capacity: int = CAPACITY,
 ) -> DataFrame:
-    """The application's staffing request: ingest the upload folder, pick the default
+    """A staffing request end to end: ingest the upload folder, pick the default
     table, read it afresh from storage and plan shifts for every branch in it."""
     import uuid
 

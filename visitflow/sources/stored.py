@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from visitflow.sources import files
 from visitflow.sources.uploads import INGEST_MISSING
 
+# Table names ending like this are timestamped snapshots, never the default table.
 SNAPSHOT_PATTERN = re.compile(r"_limpia_\d{8}_\d{6}$")
 WHOLE_PATTERN = r"^[+-]?\d+$"
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
@@ -23,7 +24,7 @@ BOOLEAN_PATTERN = r"(?i)^(true|false)$"
 
 
 def storage_type(data_type: T.DataType) -> T.DataType:
-    """The loader's five-way mapping: integers -> bigint, floats -> double, booleans,
+    """The five-way storage mapping: integers -> bigint, floats -> double, booleans,
     timestamps without zone, everything else text."""
     if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return T.LongType()
@@ -78,7 +79,7 @@ def read_table(
     seed: int = 42,
 ) -> DataFrame:
     """All columns of a stored table, optionally limited to ``nrows`` rows and then
-    sampled to ``fraction`` of them (repeatable), as the loader reads it.
+    sampled to ``fraction`` of them (repeatable).
 
     ``nrows`` of None or 0 and fractions outside (0, 1) mean no limit and no sample. JDBC
     reads accept ``partitionColumn``, ``lowerBound``, ``upperBound`` and
