@@ -65,7 +65,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     path = tempfile.mkdtemp(prefix="visitflow-checkpoints-")
     sc.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
     return sc.getCheckpointDir().rstrip("/")
 
 
