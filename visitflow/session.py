@@ -31,7 +31,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "visitflow") -> SparkSession:
-    """A local session for tests and single-machine runs, UI off."""
+    """A local session for tests and single-machine runs: UI off, catalog tables in a new
+    temporary warehouse folder."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -41,6 +42,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="visitflow-warehouse-"))
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
