@@ -259,16 +259,19 @@ def weekday_staffing_plan(
     staffing.check_parameters(cost_full, cost_part, capacity)
     raw = visit_export(spark, tables_dir)
     day_hour = demand.export_day_hour(raw).withColumn("weekday", weekday_name(F.col("day")))
-    open_rows = day_hour.filter(F.col("hour").between(demand.OPEN_HOUR, demand.CLOSE_HOUR))
+    # One aggregation of the export; the grid and the means both come from its cells.
     cells = (
-        open_rows.filter(F.col("branch").isNotNull() & F.col("day").isNotNull())
+        day_hour.filter(F.col("branch").isNotNull() & F.col("day").isNotNull())
         .groupBy("branch", "weekday", "day", "hour")
         .agg(F.count(F.lit(1)).alias("visits"))
     )
-    means = cells.groupBy("branch", "weekday", "hour").agg(F.avg("visits").alias("demand"))
+    means = (
+        cells.filter(F.col("hour").between(demand.OPEN_HOUR, demand.CLOSE_HOUR))
+        .groupBy("branch", "weekday", "hour")
+        .agg(F.avg("visits").alias("demand"))
+    )
     grid = (
-        day_hour.filter(F.col("branch").isNotNull() & F.col("day").isNotNull())
-        .select("branch", "weekday")
+        cells.select("branch", "weekday")
         .distinct()
         .select("branch", "weekday", F.explode(F.sequence(F.lit(demand.OPEN_HOUR), F.lit(demand.CLOSE_HOUR))).alias("hour"))
     )
