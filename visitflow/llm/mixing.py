@@ -16,7 +16,7 @@ from visitflow.llm.numbering import running_total
 from visitflow.llm.storage import stored
 from visitflow.llm.texts import WORD_BREAK
 
-SLOT_RUN = 1 << 16
+SLOT_RUN = 1 << 14
 
 # A place between the white space after a word and the next word.
 _BEFORE_WORD = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
@@ -115,7 +115,9 @@ def mix(
         "_run", F.explode(F.sequence(F.lit(0), F.floor((F.col("_slots") - 1) / SLOT_RUN)))
     )
     last = F.least((F.col("_run") + 1) * SLOT_RUN, "_slots") - 1
-    draws = runs.repartition("number", "_run").withColumn("_draw", F.explode(F.sequence(F.col("_run") * SLOT_RUN, last)))
+    # The few runs become many slots: they are dealt to all tasks, and never sent to each of them.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draws = runs.repartition(tasks, "number", "_run").withColumn("_draw", F.explode(F.sequence(F.col("_run") * SLOT_RUN, last)))
     turn = F.floor(F.col("_draw") / F.col("_blocks"))
     slots = draws.select(
         "number",
@@ -124,7 +126,7 @@ def mix(
         F.pmod(F.xxhash64(F.lit(seed), "number", "_draw"), F.lit(shards)).alias("shard"),
         F.xxhash64(F.lit(seed + 1), "number", "_draw").alias("slot"),
     )
-    return placed, slots.join(pieces, ["number", "index"])
+    return placed, slots.hint("merge").join(pieces, ["number", "index"])
 
 
 def taken_words(docs: DataFrame, text: str = "text", **options) -> DataFrame:
