@@ -32,7 +32,7 @@ from visitflow.llm.tiles import meeting_groups
 LENGTH = 400
 GRAM = 64
 SEGMENT = 1 << 20  # bytes hashed at once
-TILE = 8192  # anchors of one hash compared at once
+TILE = 2048  # anchors of one hash compared at once
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _BYTES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -260,9 +260,9 @@ def _contexts(length: int):
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 200):
+            for at in range(0, len(batch), 50):
                 rows = []
-                for digest, text, found in batch.iloc[at : at + 200][["digest", "text", "found"]].itertuples(index=False):
+                for digest, text, found in batch.iloc[at : at + 50][["digest", "text", "found"]].itertuples(index=False):
                     rows += [
                         (a["home"], a["anchor"], digest, a["place"], a["first"], a["copies"], text[a["first"] : a["last"] + length])
                         for a in found
@@ -326,7 +326,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) ->
     ``length`` bytes or more nothing stays. Other columns of ``docs`` are in ``row``.
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", utf8(text).alias("text"))
-    rows = rows.withColumn("digest", F.unhex(F.md5("text")))
+    # Never null, and so without a null filter: both joins can then share one shuffle of the texts.
+    rows = rows.withColumn("digest", F.coalesce(F.unhex(F.md5("text")), F.lit("").cast("binary")))
     spans = repeated_spans(rows.select("doc_id", "digest", "text"), length)
     cut_udf = F.pandas_udf(_cut, "kept binary, n_spans long")
     cut = rows.join(spans, "digest", "left").select(
