@@ -125,7 +125,9 @@ def near_links(values: DataFrame, distance: int = 4, blocks: int = 7, tile: int
     and each pair of tiles is a group of its own: every pair of values still meets, and no
     task holds more than two tiles at once.
     """
-    keyed = values.select("value", _block_keys(F.col("value"), distance, blocks).alias("_key")).select("value", "_key.*")
+    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = values.repartition(tasks, "value")  # each value becomes many rows
+    keyed = dealt.select("value", _block_keys(F.col("value"), distance, blocks).alias("_key")).select("value", "_key.*")
     counts = keyed.groupBy("choice", "bits").agg(F.count("*").alias("members")).filter("members > 1")
     met = keyed.join(counts, ["choice", "bits"])
     groups = meeting_groups(met, ["choice", "bits"], "members", tile, F.xxhash64("value"), "home").select("home", "value")
