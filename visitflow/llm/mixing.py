@@ -162,10 +162,12 @@ def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame
     )
     # The first piece may be white space before the first word; it stays with that word.
     words = F.split(F.regexp_replace(text, r"^[\x20\x09-\x0D]+", ""), _BEFORE_WORD)
-    joined = docs.join(taken, same).withColumn("_words", words)
-    pieces = F.transform("_parts", lambda p: F.array_join(F.slice("_words", p["first"] + 1, p["length"]), ""))
-    changed = {text: F.array_join(pieces, "")}
-    out = joined.withColumns(changed)
+    # The transform of a one-element array splits each text once, not once for each piece.
+    pieces = F.transform(
+        F.array(words),
+        lambda w: F.array_join(F.transform("_parts", lambda p: F.array_join(F.slice(w, p["first"] + 1, p["length"]), "")), ""),
+    )[0]
+    out = docs.join(taken, same).withColumn(text, pieces)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)

@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ from visitflow.llm.tiles import meeting_groups
 LENGTH = 400
 GRAM = 64
 SEGMENT = 1 << 20  # bytes hashed at once
-TILE = 2048  # anchors of one hash compared at once
+TILE = 4096  # contexts of one anchor hash compared at once
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _BYTES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -101,14 +102,16 @@ def _anchor_rows(length: int, gram: int):
 
     def frame(parts: list[tuple[bytes, int, int, bytes]]) -> pd.DataFrame:
         starts = np.cumsum([0, *(len(part) for _, _, _, part in parts)])
-        text = np.frombuffer(b"".join(part for _, _, _, part in parts), np.uint8)
+        joined = b"".join(part for _, _, _, part in parts)
+        text = np.frombuffer(joined, np.uint8)
         own, hashes, place, first, last = anchors(text, starts, length, gram)
         digests = np.array([d for d, _, _, _ in parts], object)
         ids = np.array([i for _, i, _, _ in parts], np.int64)
         begins = np.array([b for _, _, b, _ in parts], np.int64)[own]
-        return pd.DataFrame(
-            {"digest": digests[own], "id": ids[own], "anchor": hashes, "place": place + begins, "first": first + begins, "last": last + begins}
-        )
+        spans = zip((starts[own] + first).tolist(), (starts[own] + last + length).tolist())
+        around = np.fromiter((xxhash.xxh3_64_intdigest(joined[a:b]) for a, b in spans), np.uint64, len(own)).view(np.int64)
+        rows = {"digest": digests[own], "id": ids[own], "anchor": hashes, "around": around}
+        return pd.DataFrame(rows | {"place": place + begins, "first": first + begins, "last": last + begins})
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts, size = [], 0
@@ -226,8 +229,6 @@ def _spans(length: int, batch_bytes: int = 4 << 20):
         places = begins + rows["place"].to_numpy() - first
         _, group = np.unique(rows["home"].to_numpy(), return_inverse=True)
         found = repeated_windows(text, begins, places, ends, ends - length, group, length)
-        for begin, end in zip(begins[copied := rows["copies"].to_numpy() > 1], ends[copied]):
-            found[begin : end - length + 1] = True
         edges = np.flatnonzero(np.diff(found, prepend=False))
         start, stop = edges[::2], edges[1::2]
         own = np.searchsorted(ends, start, side="right")
@@ -264,10 +265,10 @@ def _contexts(length: int):
                 rows = []
                 for digest, text, found in batch.iloc[at : at + 50][["digest", "text", "found"]].itertuples(index=False):
                     rows += [
-                        (a["home"], a["anchor"], digest, a["place"], a["first"], a["copies"], text[a["first"] : a["last"] + length])
+                        (a["home"], digest, a["place"], a["first"], text[a["first"] : a["last"] + length])
                         for a in found
                     ]
-                yield pd.DataFrame(rows, columns=["home", "anchor", "digest", "place", "first", "copies", "context"])
+                yield pd.DataFrame(rows, columns=["home", "digest", "place", "first", "context"])
 
     return cut
 
@@ -276,28 +277,37 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     """The spans of bytes to remove from each distinct text that has any.
 
     ``docs`` has ``doc_id``, ``digest`` (the text's MD5) and ``text`` as bytes. Gives
-    ``digest`` and ``spans``, which may overlap. Exact copies share a digest: they are counted
-    before texts move, and one of them stands for all.
+    ``digest`` and ``spans``, which may overlap.
+
+    Anchors whose whole context occurs more than once (equal in two 64-bit hashes) are settled
+    before any text moves, by a count: all their windows repeat. One of them stands for all
+    when different contexts of an anchor are sorted. So a group of copies, however large,
+    sends little text to one task.
     """
     rows = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("id"), "text")
-    columns = "digest binary, id long, anchor long, place long, first long, last long"
+    columns = "digest binary, id long, anchor long, around long, place long, first long, last long"
     found = stored(rows.mapInPandas(_anchor_rows(length, gram), columns), "anchors")
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("times")).filter("times > 1")
-    live = found.join(repeated, "anchor").groupBy("digest", "anchor", "place", "first", "last", "times")
-    live = live.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    met = meeting_groups(live, ["anchor"], "times", TILE, F.xxhash64("digest", "place"), "home")
+    repeated = found.groupBy("anchor").agg(F.count("*").alias("times")).filter("times > 1").select("anchor")
+    live = stored(found.join(repeated, "anchor"), "repeated_anchors")
+    one = F.min(F.struct("id", "digest", "place", "first", "last")).alias("one")
+    contexts = live.groupBy("anchor", "around").agg(F.count("*").alias("copies"), one)
+    copied = live.join(contexts.filter("copies > 1").select("anchor", "around"), ["anchor", "around"])
+    copied = copied.select("digest", F.col("first").alias("start"), (F.col("last") + length).alias("stop")).distinct()
+    several = contexts.groupBy("anchor").agg(F.count("*").alias("times")).filter("times > 1")
+    rivals = contexts.join(several, "anchor").select("anchor", "around", "times", "one.*")
+    met = meeting_groups(rivals, ["anchor"], "times", TILE, F.col("around"), "home")
     by_text = met.groupBy("digest", "id").agg(
-        F.collect_list(F.struct("home", "anchor", "place", "first", "last", "copies")).alias("found")
+        F.collect_list(F.struct("home", "place", "first", "last")).alias("found")
     )
     # The id is no join key: texts are dealt by digest alone, here as in the last join.
-    one = (docs["digest"] == by_text["digest"]) & (F.coalesce(docs["doc_id"], F.lit(-(2**63))) - by_text["id"] == 0)
-    texts = docs.join(by_text, one).select(docs["digest"], "text", "found")
-    contexts = texts.mapInPandas(
-        _contexts(length), "home long, anchor long, digest binary, place long, first long, copies long, context binary"
+    same = (docs["digest"] == by_text["digest"]) & (F.coalesce(docs["doc_id"], F.lit(-(2**63))) - by_text["id"] == 0)
+    texts = docs.join(by_text, same).select(docs["digest"], "text", "found")
+    around = texts.mapInPandas(
+        _contexts(length), "home long, digest binary, place long, first long, context binary"
     )
-    dealt = contexts.repartition("home").sortWithinPartitions("home")
+    dealt = around.repartition("home").sortWithinPartitions("home")
     spans = dealt.mapInPandas(_spans(length), "digest binary, start long, stop long")
-    return spans.groupBy("digest").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    return spans.unionByName(copied).groupBy("digest").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
 def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
