@@ -28,12 +28,12 @@ RAW_COLUMNS = [
 ]
 
 # 'yyyy-mm-dd', optionally followed by a space or 'T', hh:mm:ss and a 1-9 digit fraction.
-ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?$"
+ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?\z"
 # Wait start as exported: space separated, optional 1-9 digit fraction.
-WAIT_START_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+WAIT_START_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 # Wait end as exported: 'T' separated with a mandatory 1-9 digit fraction.
-WAIT_END_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,9}$"
-COMPACT_DATE_PATTERN = r"^\d{8}$"
+WAIT_END_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,9}\z"
+COMPACT_DATE_PATTERN = r"^\d{8}\z"
 
 # Patient age groups: (upper age bound, exclusive, label), youngest first.
 AGE_GROUPS = [(18, "Niño/a"), (40, "Joven"), (65, "Adulto"), (None, "Adulto mayor")]
@@ -50,10 +50,24 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def _date_text(c: Column | str) -> Column:
+    """A value as text; whole floating numbers without exponent or fraction."""
+    c = _col(c)
+    text = c.cast("string")
+    number = text.try_cast("double")
+    whole = F.typeof(c).isin("double", "float") & (number == F.floor(number))
+    return F.when(whole, number.try_cast("bigint").cast("string")).otherwise(text)
+
+
 def parse_compact_date(c: Column | str) -> Column:
-    """A yyyymmdd number or text as a date; anything that is not a real date is null."""
-    text = _col(c).cast("string")
-    return F.when(text.rlike(COMPACT_DATE_PATTERN), F.try_to_date(text, "yyyyMMdd"))
+    """A yyyymmdd number or text as a date; anything that is not a real date is null.
+
+    Numbers may be floating, and columns that already hold dates or times keep their dates.
+    """
+    text = _date_text(c)
+    parsed = F.when(text.rlike(COMPACT_DATE_PATTERN), F.try_to_date(text, "yyyyMMdd"))
+    is_date = F.typeof(_col(c)).isin("date", "timestamp", "timestamp_ntz")
+    return F.when(is_date, F.substring(text, 1, 10).try_cast("date")).otherwise(parsed)
 
 
 def _timestamp_if(text: Column, pattern: str) -> Column:
@@ -80,7 +94,7 @@ def parse_wait_end(c: Column | str) -> Column:
 
 def parse_mixed_datetime(c: Column | str) -> Column:
     """Exactly eight digits read as that date at midnight, otherwise an ISO date-time."""
-    text = _col(c).cast("string")
+    text = _date_text(c)
     compact = F.try_to_date(text, "yyyyMMdd").cast("timestamp_ntz")
     return F.when(text.rlike(COMPACT_DATE_PATTERN), compact).otherwise(
         _timestamp_if(text, ISO_DATETIME_PATTERN)

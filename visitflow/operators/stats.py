@@ -195,7 +195,10 @@ def kde(
         h = F.lit(1.059) * spread * n_pow
     else:
         raise ValueError(f"unknown bandwidth rule {rule!r}")
-    stats = stats.withColumn("bandwidth", h).filter((F.col("n") >= 2) & (F.col("bandwidth") > 0))
+    stats = stats.withColumn("bandwidth", h).filter(
+        # Rounding can leave equal values a tiny deviation: only different ones have a density.
+        (F.col("n") >= 2) & (F.col("bandwidth") > 0) & (F.col("_mn") < F.col("_mx"))
+    )
     stats = stats.withColumns(
         {
             "_glo": F.col("_mn") - extend * F.col("bandwidth"),
@@ -238,6 +241,15 @@ def kde(
     )
 
 
+def _varies(x: Column, y: Column) -> Column:
+    """Does ``x`` take different values among complete pairs?
+
+    Sums of squares do not tell: rounding can leave equal values a tiny one.
+    """
+    own = F.when(y.isNotNull(), x)
+    return F.coalesce(F.min(own) < F.max(own), F.lit(False))
+
+
 def pearson_matrix(
     df: DataFrame,
     metrics: Sequence[str],
@@ -263,6 +275,7 @@ def pearson_matrix(
                 F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
                 F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
                 F.regr_syy(y, x).alias(f"syy_{i}_{j}"),
+                (_varies(x, y) & _varies(y, x)).alias(f"varies_{i}_{j}"),
             ]
     agg = df.groupBy(*by).agg(*aggs)
     cells = []
@@ -271,7 +284,7 @@ def pearson_matrix(
             lo, hi = min(i, j), max(i, j)
             n, sxy = F.col(f"n_{lo}_{hi}"), F.col(f"sxy_{lo}_{hi}")
             sxx, syy = F.col(f"sxx_{lo}_{hi}"), F.col(f"syy_{lo}_{hi}")
-            defined = (n >= 2) & (sxx > 0) & (syy > 0)
+            defined = (n >= 2) & F.col(f"varies_{lo}_{hi}") & (sxx > 0) & (syy > 0)
             r = F.lit(1.0) if i == j else sxy / F.sqrt(sxx * syy)
             value = F.when(defined, r).otherwise(F.lit(undefined).cast("double"))
             cells.append(F.struct(F.lit(a).alias("row_metric"), F.lit(b).alias("col_metric"), value.alias("r")))
@@ -292,15 +305,17 @@ def ols_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFram
         F.regr_syy(yc, xc).alias("_syy"),
         F.regr_avgx(yc, xc).alias("_mx"),
         F.regr_avgy(yc, xc).alias("_my"),
+        _varies(xc, yc).alias("_x_varies"),
+        _varies(yc, xc).alias("_y_varies"),
     )
-    fit = (F.col("n") >= 2) & (F.col("_sxx") > 0)
+    fit = (F.col("n") >= 2) & F.col("_x_varies") & (F.col("_sxx") > 0)
     slope = F.when(fit, F.col("_sxy") / F.col("_sxx"))
     return agg.select(
         *by,
         F.col("n").cast("long").alias("n"),
         slope.alias("slope"),
         F.when(fit, F.col("_my") - F.col("_sxy") / F.col("_sxx") * F.col("_mx")).alias("intercept"),
-        F.when(fit & (F.col("_syy") > 0), F.col("_sxy") * F.col("_sxy") / (F.col("_sxx") * F.col("_syy"))).alias("r2"),
+        F.when(fit & F.col("_y_varies") & (F.col("_syy") > 0), F.col("_sxy") * F.col("_sxy") / (F.col("_sxx") * F.col("_syy"))).alias("r2"),
     )
 
 

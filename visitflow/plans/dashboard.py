@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitflow.functions import RAW_COLUMNS
 from visitflow.operators import cleaning, demand, metrics, stats
 from visitflow.session import work_dir
 from visitflow.sources.tables import balanced, visit_export
@@ -201,8 +202,9 @@ def dashboard_tables(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -
     The six per-branch panels see the panel rows; the hourly, daily, histogram and
     mean-time tables see every prepared row.
     """
-    prepared = metrics.prepare_visits(balanced(visit_export(spark, tables_dir)))
-    metrics.check_columns(prepared, ("branch", "visit_date", "birth_date", "wait_start", "wait_min", "service_min"))
+    raw = visit_export(spark, tables_dir)
+    metrics.check_columns(raw, RAW_COLUMNS)
+    prepared = metrics.prepare_visits(balanced(raw))
     # Twelve tables read the prepared rows: parse them once and read the written copy.
     path = work_dir(spark, "dashboard_rows")
     prepared.write.parquet(path)

@@ -236,7 +236,7 @@ def stored_table_staffing_plan(
         spark, upload_files(spark, tables_dir), database, f"{root}/tables", staging_dir=f"{root}/records"
     )
     chosen = uploads.default_table(result["audit"]).first()["table_name"]
-    table = spark.read.table(f"`{database}`.`{chosen}`")
+    table = spark.read.table(f"`{database}`.`{uploads.catalog_name(chosen)}`")
     return plan_from_stored_table(table, shift_catalog(spark, tables_dir), cost_full, cost_part, capacity)
 
 

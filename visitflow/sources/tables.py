@@ -15,17 +15,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def balanced(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than the cluster has cores before heavy writes.
+    """Deal rows evenly to as many tasks as the session shuffles into.
 
-    A table stored as one large row group is read by a single task; jobs that then write
-    several times its size (exploded cohorts, staged rows, split outputs) would write from
-    that one task. A round-robin repartition spreads the work. A scan with enough splits,
-    as any large table has, is returned unchanged, so this adds no shuffle at scale.
+    For use before steps that write or decode several times what they read: a table stored
+    as one row group, or a few large files, would otherwise keep them in one task.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def visit_export(spark: SparkSession, tables_dir: str) -> DataFrame:
