@@ -45,10 +45,10 @@ class Transducer:
     beyond it the machine starts afresh between two pieces.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 120_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 60_000):
         self.ranks, self.max_states = ranks, max_states
         self.starts = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.fits = lru_cache(maxsize=1 << 18)(self._fits)
+        self.fits = lru_cache(maxsize=1 << 17)(self._fits)
         self._reset()
 
     def _reset(self) -> None:
@@ -119,8 +119,8 @@ class Codec:
         self.transducer = Transducer(ranks)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(split).findall
-        self.memory = Memory(self._encode_units, limit=150_000)
-        self.encode_piece = lru_cache(maxsize=1 << 17)(self.transducer.encode)
+        self.memory = Memory(self._encode_units, limit=100_000)
+        self.encode_piece = lru_cache(maxsize=1 << 16)(self.transducer.encode)
 
     def _encode_units(self, missing: list[bytes]) -> Iterator[bytes]:
         encode = self.encode_piece

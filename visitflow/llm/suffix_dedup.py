@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitflow.llm.storage import stored
-from visitflow.llm.texts import utf8
+from visitflow.llm.texts import small_batches, utf8
 from visitflow.llm.tiles import meeting_groups
 
 LENGTH = 400
@@ -335,6 +335,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) ->
     Null and empty texts have no bytes. Repeated rows are copies of each other, so of texts of
     ``length`` bytes or more nothing stays. Other columns of ``docs`` are in ``row``.
     """
+    small_batches(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("row"), "doc_id", utf8(text).alias("text"))
     # Never null, and so without a null filter: both joins can then share one shuffle of the texts.
     rows = rows.withColumn("digest", F.coalesce(F.unhex(F.md5("text")), F.lit("").cast("binary")))

@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A word is a run of characters other than ASCII white space. ``bytes.split()`` cuts at
@@ -23,8 +23,20 @@ def utf8(column: str | Column) -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit("")).cast("binary")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send texts to Python tasks in batches of at most 1,000 rows.
+
+    Spark counts rows, not bytes, and its usual 10,000 documents and their results can fill
+    a task's memory. Smaller settings stay as they are.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= 1000:
+        spark.conf.set(key, "1000")
+
+
 def text_udf(schema: str, measure: Callable[[Iterable[bytes]], Iterator[tuple]]) -> Callable[[Column], Column]:
     """A column function giving one struct of ``schema`` per text, computed batch by batch."""
+    small_batches(SparkSession.active())
     names = [field.split()[0] for field in schema.split(",")]
 
     @F.pandas_udf(schema)

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitflow.llm.texts import Memory, utf8
+from visitflow.llm.texts import Memory, small_batches, utf8
 
 # Ids per word by selector, and the bits each of them gets. Selector 15 is an escape.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -230,6 +230,7 @@ def write_token_files(
     that runs again after a lost executor writes a new file, and its first one stays unlisted.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     rows = docs.select(
         F.coalesce("doc_id", F.lit(int(NO_ID))).alias("id"), utf8(text).alias("text"), F.xxhash64(text).alias("tie")
     )
