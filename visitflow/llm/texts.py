@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import filterfalse
 
 import pandas as pd
 from pyspark.sql import Column, SparkSession
@@ -63,7 +64,7 @@ class Memory:
         if len(self.young) >= self.limit:
             self.old, self.young = self.young, {}
         missing = []
-        for key in set(keys).difference(self.young):
+        for key in set(filterfalse(self.young.__contains__, keys)):
             if key in self.old:
                 self.young[key] = self.old[key]
             else:

@@ -16,10 +16,12 @@ All numbers are little-endian.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -149,6 +151,8 @@ def read_file(file) -> Iterator[tuple[int, np.ndarray]]:
 # Marks that close a word and are always tokens of their own behind a letter or digit.
 _MARKS = b".,;:!?*$%&#"
 _CLOSED = re.compile(rb"(.*[A-Za-z0-9])([" + re.escape(_MARKS) + rb"]+)", re.DOTALL)
+# Lower-case Latin letters only: the vocabulary's normaliser and split leave such a word as it is.
+_PLAIN = re.compile("[a-zß-öø-ÿ]+")
 
 
 class WordEncoder:
@@ -156,20 +160,42 @@ class WordEncoder:
 
     Words go to the library in lower case without closing marks, as the vocabulary's own
     normaliser and split would have them; words with ``<``, which may hold special tokens,
-    go as they are.
+    go as they are. Plain words go many at a time, past the normaliser and the split: the
+    suffix of each word's last token tells them apart again.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one thread per task
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        self.tokenizer, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.plain.normalizer = normalizers.Sequence([])
+        spaces, symbols = pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([spaces, symbols])
+        suffix = self.tokenizer.model.end_of_word_suffix
+        vocab = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.closes = np.zeros(max(vocab.values()) + 1, bool)
+        self.closes[[i for token, i in vocab.items() if suffix and token.endswith(suffix)]] = True
         self.cores = Memory(self._encode)
         self.words = Memory(self._encode_words)
 
-    def _encode(self, cores: list[bytes]) -> Iterator[bytes]:
+    def _encode(self, cores: list[bytes]) -> list[bytes]:
         texts = [core.decode("utf-8", "replace") for core in cores]
-        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(found.ids, "<u4").tobytes()
+        found: list[bytes | None] = [None] * len(texts)
+        plain = [n for n, text in enumerate(texts) if _PLAIN.fullmatch(text)]
+        for at in range(0, len(plain), 2000):
+            some = plain[at : at + 2000]
+            encoded = self.plain.encode_batch_fast([" ".join([texts[n] for n in some])], add_special_tokens=False)
+            ids = np.array(encoded[0].ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
+            if len(ends) == len(some):  # else the vocabulary marks no word ends
+                raw = ids.tobytes()
+                for n, start, end in zip(some, [0, *ends], ends):
+                    found[n] = raw[start:end]
+        others = [n for n, ids in enumerate(found) if ids is None]
+        for n, own in zip(others, self.tokenizer.encode_batch_fast([texts[n] for n in others], add_special_tokens=False)):
+            found[n] = np.array(own.ids, "<u4").tobytes()
+        return found
 
     def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
         split = [m.groups() if b"<" not in w and (m := _CLOSED.fullmatch(w)) else (w, b"") for w in words]
@@ -179,7 +205,7 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         words = [text.split() for text in texts]
-        known = self.words.of(word for own in words for word in own)
+        known = self.words.of(chain.from_iterable(words))
         for own in words:
             yield np.frombuffer(b"".join(map(known.__getitem__, own)), "<u4")
 
@@ -207,18 +233,13 @@ def _file_writer(folder: str, vocabulary: str, end_id: int) -> Callable[[Iterato
         store.create_dir(base, recursive=True)
         name = f"{uuid.uuid4().hex}.ids"
         with store.open_output_stream(f"{base}/{name}") as out:
-            n_docs, n_ids = write_file(out, documents(chain_first(first, batches)))
+            n_docs, n_ids = write_file(out, documents(chain([first], batches)))
         part = TaskContext.get().partitionId()
         yield pd.DataFrame({"part": [part], "file": [f"{folder}/{name}"], "n_docs": [n_docs], "n_ids": [n_ids]})
 
     return write
 
 
-def chain_first(first: pd.DataFrame, rest: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    yield first
-    yield from rest
-
-
 def write_token_files(
     docs: DataFrame, folder: str, vocabulary: str, end_id: int, text: str = "text"
 ) -> DataFrame:
