@@ -8,9 +8,10 @@ Streaming queries end with the same result as their batch counterpart.
 
 from __future__ import annotations
 
-from visitflow.plans import cohorts_sql, dashboard_sql, quality_sql, staffing_sql
+from visitflow.plans import capacity_sql, cohorts_sql, dashboard_sql, quality_sql, staffing_sql
 
 _MODULES = {
+    capacity_sql: ["waiting_room_occupancy", "branch_opening_hours"],
     cohorts_sql: [
         "cohort_describe", "cohort_sla_overall", "cohort_mean_times", "cohort_sla_breach", "cohort_top_groups",
         "cohort_box_stats", "cohort_correlations", "cohort_wait_histogram", "cohort_wait_kde",
