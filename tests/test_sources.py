@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from visitflow.sources import files
 
@@ -43,6 +44,16 @@ def test_sample_fraction_is_exact_and_repeatable(spark):
     assert files.sample_fraction(spark.range(5), 0.5).count() == 2
 
 
+def test_sample_is_the_same_under_other_splits(spark):
+    rows = spark.range(900).selectExpr("CAST(id % 7 AS STRING) AS `a.b`", "IF(id % 5 = 0, NULL, id % 11) AS c")
+    rows = rows.unionByName(spark.range(600).selectExpr("'same' AS `a.b`", "1L AS c"))
+    for fraction in (0.1, 0.5, 0.9):
+        one, other = (sorted(map(str, files.sample_fraction(rows.repartition(n), fraction).collect())) for n in (1, 9))
+        assert one == other and len(one) == round(1500 * fraction)
+        assert not Counter(one) - Counter(map(str, rows.collect()))
+    assert files.limited_sample(rows, 200, 0.25).count() == 50
+
+
 def test_min_date_filter_and_audit(spark):
     from visitflow.operators import cleaning
 

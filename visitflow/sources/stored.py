@@ -92,7 +92,7 @@ def read_table(
         df = reader.load()
     else:
         df = spark.read.table(table)
-    return files.sample_fraction(files.limit_rows(df, nrows), fraction, seed)
+    return files.limited_sample(df, nrows, fraction, seed)
 
 
 def default_table_name(spark: SparkSession, database: str) -> str:
