@@ -114,9 +114,9 @@ class Transducer:
 class Codec:
     """Encoding and decoding of whole texts with one rank file."""
 
-    def __init__(self, path: str, split: str = SPLIT):
+    def __init__(self, path: str, split: str = SPLIT, max_states: int = 60_000):
         ranks = read_ranks(path)
-        self.transducer = Transducer(ranks)
+        self.transducer = Transducer(ranks, max_states)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(split).findall
         self.memory = Memory(self._encode_units, limit=100_000)
@@ -146,14 +146,14 @@ class Codec:
 
 
 @lru_cache(maxsize=2)
-def codec(path: str) -> Codec:
+def codec(path: str, max_states: int = 60_000) -> Codec:
     """One codec per Python process and rank file."""
-    return Codec(path)
+    return Codec(path, max_states=max_states)
 
 
-def _digests(path: str) -> Callable[[Iterable[bytes]], Iterator[tuple]]:
+def _digests(path: str, max_states: int) -> Callable[[Iterable[bytes]], Iterator[tuple]]:
     def measure(texts: Iterable[bytes]) -> Iterator[tuple]:
-        own = codec(path)
+        own = codec(path, max_states)
         for text in texts:
             ids = own.encode(text)
             decoded = hashlib.sha256()
@@ -164,12 +164,13 @@ def _digests(path: str) -> Callable[[Iterable[bytes]], Iterator[tuple]]:
     return measure
 
 
-def round_trip(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
+def round_trip(docs: DataFrame, ranks_path: str, text: str = "text", max_states: int = 300_000) -> DataFrame:
     """Per document: number of tokens, and digests of its ids and of the text decoded from them.
 
-    A null text is an empty one, with no tokens. Repeated rows give equal results.
+    A null text is an empty one, with no tokens. Repeated rows give equal results. More
+    transducer states (``max_states``) take more memory and less time.
     """
-    run = text_udf("n_tokens long, ids_sha256 string, decoded_sha256 string", _digests(ranks_path))
+    run = text_udf("n_tokens long, ids_sha256 string, decoded_sha256 string", _digests(ranks_path, max_states))
     return docs.select("doc_id", run(utf8(text)).alias("_codes")).select("doc_id", "_codes.*")
 
 
