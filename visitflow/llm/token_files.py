@@ -148,19 +148,25 @@ def read_file(file) -> Iterator[tuple[int, np.ndarray]]:
         parts, held = [stream[length:]], held - length
 
 
-# Marks that close a word and are always tokens of their own behind a letter or digit.
-_MARKS = b".,;:!?*$%&#"
-_CLOSED = re.compile(rb"(.*[A-Za-z0-9])([" + re.escape(_MARKS) + rb"]+)", re.DOTALL)
+# The place between a letter or digit and a mark that is always a token of its own there.
+_BEFORE_MARK = re.compile(rb"(?<=[A-Za-z0-9])(?=[.,;:!?*$%&#])")
 # Lower-case Latin letters only: the vocabulary's normaliser and split leave such a word as it is.
 _PLAIN = re.compile("[a-zß-öø-ÿ]+")
 
 
+def _words(text: bytes) -> list[bytes]:
+    """The words and marks of a text, in lower case; words with ``<`` stay as they are."""
+    if b"<" not in text:
+        return _BEFORE_MARK.sub(b" ", text.lower()).split()
+    return [part for word in text.split() for part in ([word] if b"<" in word else _words(word))]
+
+
 class WordEncoder:
     """Encodes texts with a vocabulary that drops white space, each new word once.
 
-    Words go to the library in lower case without closing marks, as the vocabulary's own
-    normaliser and split would have them; words with ``<``, which may hold special tokens,
-    go as they are. Plain words go many at a time, past the normaliser and the split: the
+    Words go to the library in lower case and apart from marks behind them, as the
+    vocabulary's own normaliser and split would have them; words with ``<``, which may hold
+    special tokens, go as they are. Plain words go many at a time, past the normaliser and the split: the
     suffix of each word's last token tells them apart again.
     """
 
@@ -176,11 +182,10 @@ class WordEncoder:
         vocab = self.tokenizer.get_vocab(with_added_tokens=False)
         self.closes = np.zeros(max(vocab.values()) + 1, bool)
         self.closes[[i for token, i in vocab.items() if suffix and token.endswith(suffix)]] = True
-        self.cores = Memory(self._encode)
-        self.words = Memory(self._encode_words)
+        self.memory = Memory(self._encode)
 
-    def _encode(self, cores: list[bytes]) -> list[bytes]:
-        texts = [core.decode("utf-8", "replace") for core in cores]
+    def _encode(self, words: list[bytes]) -> list[bytes]:
+        texts = [word.decode("utf-8", "replace") for word in words]
         found: list[bytes | None] = [None] * len(texts)
         plain = [n for n, text in enumerate(texts) if _PLAIN.fullmatch(text)]
         for at in range(0, len(plain), 2000):
@@ -197,15 +202,9 @@ class WordEncoder:
             found[n] = np.array(own.ids, "<u4").tobytes()
         return found
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        split = [m.groups() if b"<" not in w and (m := _CLOSED.fullmatch(w)) else (w, b"") for w in words]
-        split = [(core if b"<" in core else core.lower(), marks) for core, marks in split]
-        known = self.cores.of(part for pair in split for part in pair)
-        return (known[core] + known[marks] for core, marks in split)
-
     def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        words = [text.split() for text in texts]
-        known = self.words.of(chain.from_iterable(words))
+        words = [_words(text) for text in texts]
+        known = self.memory.of(chain.from_iterable(words))
         for own in words:
             yield np.frombuffer(b"".join(map(known.__getitem__, own)), "<u4")
 
