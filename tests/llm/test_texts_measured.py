@@ -77,6 +77,18 @@ def test_transducer_starts_afresh_when_full():
         assert small.encode(word) == large.encode(word)
 
 
+def test_neighbouring_tokens_fit_as_a_full_merge_says(monkeypatch):
+    quick = bpe.Transducer(bpe.read_ranks(os.path.join(FOLDER, "byte_bpe_50k.tiktoken")))
+    full = bpe.Transducer(quick.ranks)
+    monkeypatch.setattr(full, "edges", lambda token: None)
+    rng, tokens = random.Random(4), list(quick.ranks)
+    halves = [(t[:n], t[n:]) for t in rng.sample(tokens, 4000) if len(t) > 1 for n in [rng.randrange(1, len(t))]]
+    pairs = [(quick.ranks[a], quick.ranks[b]) for a, b in halves if a in quick.ranks and b in quick.ranks]
+    pairs += [(rng.randrange(-1, 50000), rng.randrange(50000)) for _ in range(4000)]
+    found = [quick.fits(*pair) for pair in pairs]
+    assert found == [full.fits(*pair) for pair in pairs] and {True, False} == set(found)
+
+
 def test_round_trip_digests(docs):
     path = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=bpe.read_ranks(path), special_tokens={})

@@ -15,7 +15,6 @@ from __future__ import annotations
 import base64
 import codecs
 import hashlib
-import os
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -40,38 +39,93 @@ class Transducer:
     """Lazily determinised transducer from bytes to token ids.
 
     A state holds the branches that later bytes may still continue: the bytes since the
-    branch's last token boundary, that last token, and the ids not yet written. Ids on which
-    all branches agree are written on the way into the state. ``max_states`` bounds memory;
-    beyond it the machine starts afresh between two pieces.
+    branch's last token boundary (as a node of the tokens' prefix tree), that last token, and
+    the ids not yet written. Ids on which all branches agree are written on the way into the
+    state. ``max_states`` bounds memory; beyond it the machine starts afresh between two pieces.
     """
 
     def __init__(self, ranks: dict[bytes, int], max_states: int = 60_000):
         self.ranks, self.max_states = ranks, max_states
-        self.starts = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.fits = lru_cache(maxsize=1 << 17)(self._fits)
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.edges = lru_cache(maxsize=1 << 15)(self._edges)
+        self.children: dict[int, int] = {}  # by 256 * node + byte
+        self.ends = [-1]  # the token that ends at each node, if any
+        for token, rank in ranks.items():
+            node = 0
+            for byte in token:
+                node = self.children.setdefault(node << 8 | byte, len(self.ends))
+                if node == len(self.ends):
+                    self.ends.append(-1)
+            self.ends[node] = rank
+        self.inner = bytearray(len(self.ends))
+        for key in self.children:
+            self.inner[key >> 8] = 1
         self._reset()
 
     def _reset(self) -> None:
-        self.states = [((b"", b"", ()),)]
+        self.states = [((0, -1, ()),)]
         self.numbers = {self.states[0]: 0}
         self.steps: dict[int, tuple[int, tuple]] = {}  # by 256 * state + byte
         self.rests: list[tuple] = [()]
 
-    def _fits(self, left: bytes, right: bytes) -> bool:
-        """Do the merge ranks encode ``left + right`` as these two tokens?"""
-        joined, rank, none = left + right, self.ranks.get, 1 << 60
+    def _merges(self, joined: bytes) -> Iterator[tuple[int, int, list[int]]]:
+        """Merge pairs by rank: gives the rank and place of each merge, and the cuts before it."""
+        rank, none = self.ranks.get, 1 << 60
         cuts = list(range(len(joined) + 1))
         pairs = [rank(joined[i : i + 2], none) for i in range(len(joined) - 1)]
         while pairs and (lowest := min(pairs)) < none:
             i = pairs.index(lowest)
-            if cuts[i + 1] == len(left):
-                return False
+            yield lowest, i, cuts
             del cuts[i + 1], pairs[i]
             if i < len(pairs):
                 pairs[i] = rank(joined[cuts[i] : cuts[i + 2]], none)
             if i:
                 pairs[i - 1] = rank(joined[cuts[i - 1] : cuts[i + 1]], none)
-        return len(cuts) == 2 + bool(left)
+
+    def _edges(self, token: int) -> tuple[list, list] | None:
+        """The symbols at the first and last place of a token while it is merged from bytes.
+
+        Each comes with the rank of the merge that ends it. None if the ranks do not make
+        this token of its bytes, or not in rising order.
+        """
+        joined, first, last, before = self.tokens[token], [], [], -1
+        left = len(joined)
+        for rank, i, cuts in self._merges(joined):
+            if rank < before:
+                return None
+            if i == 0:
+                first.append((joined[: cuts[1]], rank))
+            if i == len(cuts) - 3:
+                last.append((joined[cuts[-2] :], rank))
+            before, left = rank, left - 1
+        whole = joined, 1 << 60
+        return ([*first, whole], [*last, whole]) if left == 1 else None
+
+    def fits(self, left: int, right: int) -> bool:
+        """Do the merge ranks encode the bytes of two tokens as these two? (-1: no left one)
+
+        They do unless the symbols on both sides of the boundary merge before others end them.
+        """
+        own, other = self.edges(right), left < 0 or self.edges(left)
+        if own is None or other is None:
+            start = self.tokens.get(left, b"")
+            joined = start + self.tokens[right]
+            merged = [cuts[i + 1] for _, i, cuts in self._merges(joined)]
+            return len(start) not in merged and len(merged) == len(joined) - 1 - bool(start)
+        if left < 0:
+            return True
+        before, after, rank = iter(other[1]), iter(own[0]), self.ranks.get
+        (a, a_ends), (b, b_ends) = next(before), next(after)
+        while True:
+            joined = rank(a + b)
+            if joined is not None and joined < a_ends and joined <= b_ends:
+                return False
+            if a_ends <= b_ends:
+                if a_ends == 1 << 60:
+                    return True
+                a, a_ends = next(before)
+            else:
+                b, b_ends = next(after)
 
     def _step(self, number: int, byte: int) -> tuple[int, tuple]:
         """Determinise the state that follows ``number`` on ``byte``.
@@ -79,19 +133,24 @@ class Transducer:
         Branches stand in order of age. The first whose bytes end a fitting token is the
         only one, and begins the youngest branch.
         """
-        branches, ended, end = [], None, bytes((byte,))
-        for begun, last, ids in self.states[number]:
-            begun += end
-            if ended is None and begun in self.ranks and self.fits(last, begun):
-                ended = b"", begun, (*ids, self.ranks[begun])
-            if begun in self.starts:
-                branches.append((begun, last, ids))
+        branches, ended = [], None
+        for node, last, ids in self.states[number]:
+            node = self.children.get(node << 8 | byte)
+            if node is None:
+                continue
+            token = self.ends[node]
+            if ended is None and token >= 0 and self.fits(last, token):
+                ended = 0, token, (*ids, token)
+            if self.inner[node]:
+                branches.append((node, last, ids))
         branches.append(ended)
         sure = 0
-        if all(ids for _, _, ids in branches):
-            sure = len(os.path.commonprefix([ids for _, _, ids in branches]))
+        for agreed in zip(*[ids for _, _, ids in branches]):
+            if len(set(agreed)) > 1:
+                break
+            sure += 1
         written = ended[2][:sure]
-        state = tuple([(begun, last, ids[sure:]) for begun, last, ids in branches]) if sure else tuple(branches)
+        state = tuple([(node, last, ids[sure:]) for node, last, ids in branches]) if sure else tuple(branches)
         after = self.numbers.setdefault(state, len(self.states))
         if after == len(self.states):
             self.states.append(state)
@@ -115,15 +174,13 @@ class Codec:
     """Encoding and decoding of whole texts with one rank file."""
 
     def __init__(self, path: str, split: str = SPLIT, max_states: int = 60_000):
-        ranks = read_ranks(path)
-        self.transducer = Transducer(ranks, max_states)
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.transducer = Transducer(read_ranks(path), max_states)
+        self.tokens = self.transducer.tokens
         self.pieces = regex.compile(split).findall
         self.memory = Memory(self._encode_units, limit=100_000)
-        self.encode_piece = lru_cache(maxsize=1 << 16)(self.transducer.encode)
 
     def _encode_units(self, missing: list[bytes]) -> Iterator[bytes]:
-        encode = self.encode_piece
+        encode = self.transducer.encode
         for unit in missing:
             ids = [i for piece in self.pieces(unit.decode("utf-8", "replace")) for i in encode(piece.encode())]
             yield struct.pack(f"<{len(ids)}I", *ids)

@@ -7,6 +7,7 @@ kept in a memory of bounded size, so a task's memory does not grow with its inpu
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Callable, Iterable, Iterator
 from itertools import filterfalse
 
@@ -73,8 +74,13 @@ class Memory:
         return self.young
 
 
-# White space run (if any) and the word after it; or white space that ends the text.
-_UNIT = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
+# ASCII marks that are no part of a word: all but the apostrophe.
+_MARKS = re.escape(string.punctuation.replace("'", "").encode())
+# White space run (if any) and the word after it, without the marks that follow a last ASCII
+# letter or digit; or white space that ends the text.
+_UNIT = re.compile(
+    rb"[ \t-\r]*(?:[^ \t-\r%b]*[A-Za-z0-9](?![^ \t-\r%b])|[^ \t-\r]+)|[ \t-\r]+" % (_MARKS, _MARKS)
+)
 # White space beyond ASCII, as UTF-8 bytes; the e2 80 block also holds dashes and quotes.
 _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 _LONG = 1 << 20
@@ -83,8 +89,8 @@ _LONG = 1 << 20
 def units(text: bytes, pieces: Callable[[str], list[str]]) -> Iterator[list[bytes]]:
     """Lists of byte strings that a byte-level tokenizer may encode one by one.
 
-    Such tokenizers never join a non-space character with white space after it, so a text
-    can be cut there. Texts with white space outside ASCII are cut by the tokenizer's own
+    Such tokenizers never join a non-space character with white space after it, nor a letter
+    or digit with a mark after it, so a text can be cut there. Texts with white space outside ASCII are cut by the tokenizer's own
     split, ``pieces``. Long texts come in several lists, so memory stays bounded.
     """
     if _WIDE_SPACE.search(text):
