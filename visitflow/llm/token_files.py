@@ -44,14 +44,14 @@ NO_ID = np.iinfo(np.int64).min  # stands for a null doc_id
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words of a block of uint64 ids, and the values of its escapes."""
     n = len(ids)
-    width = np.zeros(n + 60, np.int64)
+    width = np.zeros(n + 60, np.int8)
     for bit in range(64):
         reach = ids >= np.uint64(1 << bit)
         if not reach.any():
             break
         width[:n] += reach
     # The most ids that fit one word from each position: widen the window until none fits.
-    selector, widest = np.full(n, ESCAPE), width[:n].copy()
+    selector, widest = np.full(n, ESCAPE, np.int8), width[:n].copy()
     for count in range(1, 61):
         widest = np.maximum(widest, width[count - 1 : count - 1 + n])
         own = np.flatnonzero(count <= COUNTS)[-1]  # the narrowest word with room for them
