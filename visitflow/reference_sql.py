@@ -8,7 +8,7 @@ Streaming queries end with the same result as their batch counterpart.
 
 from __future__ import annotations
 
-from visitflow.plans import capacity_sql, cohorts_sql, dashboard_sql, quality_sql, staffing_sql
+from visitflow.plans import capacity_sql, cohorts_sql, dashboard_sql, quality_sql, staffing_sql, trends_sql
 
 _MODULES = {
     capacity_sql: ["waiting_room_occupancy", "branch_opening_hours"],
@@ -26,6 +26,7 @@ _MODULES = {
         "weekday_wait_histogram", "patient_age_groups", "branch_service_level_scorecard",
         "branch_service_wait_matrix",
     ],
+    trends_sql: ["branch_outlier_days"],
     staffing_sql: ["opening_hours_demand", "required_staff", "shift_coverage"],
     quality_sql: [
         "distinct_branches", "load_table_sample", "duplicate_visit_report", "profile_columns",
