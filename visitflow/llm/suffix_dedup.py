@@ -300,7 +300,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
         F.collect_list(F.struct("home", "place", "first", "last")).alias("found")
     )
     # The id is no join key: texts are dealt by digest alone, here as in the last join.
-    same = (docs["digest"] == by_text["digest"]) & (F.coalesce(docs["doc_id"], F.lit(-(2**63))) - by_text["id"] == 0)
+    # Ids are compared bit by bit, since the difference of two longs can overflow.
+    unlike = F.coalesce(docs["doc_id"], F.lit(-(2**63))).bitwiseXOR(by_text["id"])
+    same = (docs["digest"] == by_text["digest"]) & (unlike == 0)
     texts = docs.join(by_text, same).select(docs["digest"], "text", "found")
     around = texts.mapInPandas(
         _contexts(length), "home long, digest binary, place long, first long, context binary"
