@@ -135,6 +135,13 @@ def near_links(values: DataFrame, distance: int = 4, blocks: int = 7, tile: int
     return sorted_.mapInPandas(_link_groups(distance), "a long, b long").distinct()
 
 
+def _with_roots(values: DataFrame, distance: int) -> DataFrame:
+    """Add ``root``, the same for all fingerprints (column ``value``, each once) that links connect."""
+    roots = components(near_links(values.select("value"), distance))
+    rooted = values.join(roots.withColumnRenamed("node", "value"), "value", "left")
+    return stored(rooted.withColumn("root", F.coalesce("root", "value")), "fingerprint_groups")
+
+
 def near_duplicates(docs: DataFrame, distance: int = 4, shingle: int = 4, text: str = "text") -> DataFrame:
     """Per document its fingerprint and ``component_id``: the smallest id that links lead to.
 
@@ -142,10 +149,7 @@ def near_duplicates(docs: DataFrame, distance: int = 4, shingle: int = 4, text:
     words are linked like all others. Repeated rows share a component.
     """
     prints = stored(docs.select("doc_id", fingerprint(text, shingle).alias("value")), "fingerprints")
-    values = prints.groupBy("value").agg(F.min("doc_id").alias("low"))
-    roots = components(near_links(values.select("value"), distance))
-    rooted = values.join(roots.withColumnRenamed("node", "value"), "value", "left")
-    rooted = stored(rooted.withColumn("root", F.coalesce("root", "value")), "fingerprint_groups")
+    rooted = _with_roots(prints.groupBy("value").agg(F.min("doc_id").alias("low")), distance)
     smallest = rooted.groupBy("root").agg(F.min("low").alias("component_id"))
     ids = rooted.join(smallest, "root").select("value", "component_id")
     return prints.join(ids, "value").select(
@@ -156,11 +160,16 @@ def near_duplicates(docs: DataFrame, distance: int = 4, shingle: int = 4, text:
 def keep_one(docs: DataFrame, distance: int = 4, shingle: int = 4, text: str = "text") -> DataFrame:
     """One document of each group of near duplicates, with all columns: the one with the smallest id.
 
-    Rows that repeat both id and text count once. Documents without an id stay only where
-    their whole group has none.
+    Documents without an id stay only where their whole group has none. Among documents that
+    share the smallest id, or all lack one, a hash of the text decides. Rows that repeat both
+    id and text count once.
     """
-    groups = near_duplicates(docs, distance, shingle, text)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("_id")).distinct()
-    keyed = docs.withColumns({"_id": F.coalesce("doc_id", F.lit(-(2**63))), "_hash": F.xxhash64(text)})
-    return keyed.join(kept, "_id", "left_semi").dropDuplicates(["_id", "_hash"]).select(*docs.columns)
+    hashed = F.xxhash64(text)
+    prints = stored(docs.select("doc_id", hashed.alias("hash"), fingerprint(text, shingle).alias("value")), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "hash")
+    rooted = _with_roots(prints.groupBy("value").agg(F.min(order).alias("first")), distance)
+    kept = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    kept = kept.select(F.col("first.doc_id").alias("_kept_id"), F.col("first.hash").alias("_kept_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_hash") == F.col("_kept_hash"))
+    keyed = docs.withColumn("_hash", hashed)
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).select(*docs.columns)
