@@ -22,7 +22,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,7 +108,7 @@ def _anchor_rows(length: int, gram: int):
         ids = np.array([i for _, i, _, _ in parts], np.int64)
         begins = np.array([b for _, _, b, _ in parts], np.int64)[own]
         spans = zip((starts[own] + first).tolist(), (starts[own] + last + length).tolist())
-        around = np.fromiter((xxhash.xxh3_64_intdigest(joined[a:b]) for a, b in spans), np.uint64, len(own)).view(np.int64)
+        around = [hashlib.blake2b(joined[a:b], digest_size=16).digest() for a, b in spans]
         rows = {"digest": digests[own], "id": ids[own], "anchor": hashes, "around": around}
         return pd.DataFrame(rows | {"place": place + begins, "first": first + begins, "last": last + begins})
 
@@ -279,13 +278,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     ``docs`` has ``doc_id``, ``digest`` (the text's MD5) and ``text`` as bytes. Gives
     ``digest`` and ``spans``, which may overlap.
 
-    Anchors whose whole context occurs more than once (equal in two 64-bit hashes) are settled
-    before any text moves, by a count: all their windows repeat. One of them stands for all
+    Anchors whose whole context occurs more than once are settled before any text moves, by a
+    count: all their windows repeat. Contexts count as equal if a cryptographic digest of 128
+    bits is, for which no collisions are known. One of them stands for all
     when different contexts of an anchor are sorted. So a group of copies, however large,
     sends little text to one task.
     """
     rows = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("id"), "text")
-    columns = "digest binary, id long, anchor long, around long, place long, first long, last long"
+    columns = "digest binary, id long, anchor long, around binary, place long, first long, last long"
     found = stored(rows.mapInPandas(_anchor_rows(length, gram), columns), "anchors")
     repeated = found.groupBy("anchor").agg(F.count("*").alias("times")).filter("times > 1").select("anchor")
     live = stored(found.join(repeated, "anchor"), "repeated_anchors")
@@ -295,7 +295,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     copied = copied.select("digest", F.col("first").alias("start"), (F.col("last") + length).alias("stop")).distinct()
     several = contexts.groupBy("anchor").agg(F.count("*").alias("times")).filter("times > 1")
     rivals = contexts.join(several, "anchor").select("anchor", "around", "times", "one.*")
-    met = meeting_groups(rivals, ["anchor"], "times", TILE, F.col("around"), "home")
+    met = meeting_groups(rivals, ["anchor"], "times", TILE, F.xxhash64("around"), "home")
     by_text = met.groupBy("digest", "id").agg(
         F.collect_list(F.struct("home", "place", "first", "last")).alias("found")
     )
