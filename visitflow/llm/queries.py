@@ -1,4 +1,4 @@
-"""The operators applied to the ``documents`` table of a folder.
+"""The operators applied to the tables of a folder.
 
 Vocabulary files are found in the folder that ``TOKENIZER_DIR`` names, unless another is given.
 """
@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.llm import bpe, mixing, quality_model, quality_rules, sharding, simhash, sketches, suffix_dedup, token_counts, token_files
+from visitflow.llm.neighbours import nearest
+from visitflow.llm.phrases import collocations
+from visitflow.llm.prefix_trie import ordered_turns, prefix_trie, with_shared_openings
 from visitflow.llm.storage import stored
 from visitflow.session import work_dir
 from visitflow.sources.tables import read_table
@@ -76,3 +79,18 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Bytes and tokens of every document."""
     return token_counts.count_tokens(read_table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.json", folder))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    return nearest(read_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def fixed_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations(read_table(spark, tables_dir, "documents"))
+
+
+def conversation_beginnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trie of all conversations, each begun with turns of the first one of its hundred."""
+    return prefix_trie(with_shared_openings(ordered_turns(read_table(spark, tables_dir, "conversations"))))
