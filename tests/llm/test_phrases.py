@@ -87,8 +87,8 @@ def test_intervals_of_an_index_hold_all_places_of_their_phrases():
 
 def test_a_shard_without_frequent_words_has_no_phrases():
     none = np.zeros(1 << (phrases.BITS - 3), np.uint8)
-    assert not len(shard_phrases([b"a b c", b""], b"en", 2, none)[0])
-    assert not len(shard_phrases([], b"en", 3, ~none)[0])
+    assert not len(shard_phrases([b"a b c", b""], b"en", 2, [none])[0])
+    assert not len(shard_phrases([], b"en", 3, [~none, ~none])[0])
 
 
 def test_odd_tables(spark):

@@ -7,8 +7,8 @@ all phrases that are one word longer to the left, with their counts and interval
 to the right. Counts are then summed over all shards.
 
 A phrase can only be frequent if its parts are, so lengths are counted one after the other.
-Shards learn which parts are frequent from a bit set of fixed size, which may let a few rare
-ones pass but never loses a frequent one.
+Shards learn which parts are frequent from bit sets of fixed size, which may let a few rare
+ones pass but never lose a frequent one.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -50,32 +51,35 @@ class PhraseIndex:
     """
 
     def __init__(self, words: np.ndarray, longest: int):
-        self.words, self.size = words, int(words.max(initial=0)) + 1
-        self.sides = [self._side(longest - 1, step) for step in (1, -1)]
+        self.words, self.longest, self.size = words, longest, int(words.max(initial=0)) + 1
 
-    def _side(self, depth: int, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """The words on the other side of all sorted places, and where each place moves to
-        when its phrase takes that word in."""
+    def _beside(self, step: int) -> np.ndarray:
+        """The words on the other side of all places, sorted by the words in direction ``step``."""
         rank = self.words
-        for n in range(1, depth):
+        for n in range(1, self.longest - 1):
             _, rank = np.unique(rank * self.size + np.roll(self.words, -n * step), return_inverse=True)
-        order = np.argsort(rank, kind="stable")
-        beside = np.roll(self.words, step)[order]
-        moves = np.empty_like(order)
-        moves[np.argsort(beside, kind="stable")] = np.arange(len(order))
-        return beside, moves
+        return np.roll(self.words, step)[np.argsort(rank, kind="stable")]
+
+    @cached_property
+    def before(self) -> np.ndarray:
+        return self._beside(1)
+
+    @cached_property
+    def behind(self) -> np.ndarray:
+        return self._beside(-1)
 
     def single(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Words as phrases: one row of ids each, their intervals' starts on both sides, counts."""
+        """Words as phrases: one row of ids each, their intervals' starts in both orders, counts."""
         counts = np.bincount(self.words, minlength=self.size)
         start = np.cumsum(counts) - counts
-        return np.arange(1, self.size)[:, None], np.stack([start, start])[:, 1:], counts[1:]
+        found = np.flatnonzero(counts[1:]) + 1
+        return found[:, None], np.stack([start, start])[:, found], counts[found]
 
     def extended(
         self, phrases: np.ndarray, starts: np.ndarray, counts: np.ndarray, left: bool
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All phrases that are one word longer on one side."""
-        beside, moves = self.sides[0 if left else 1]
+        beside = self.before if left else self.behind
         own, other = starts if left else starts[::-1]
         begin = np.cumsum(counts) - counts
         owner = np.repeat(np.arange(len(counts)), counts)
@@ -87,19 +91,25 @@ class PhraseIndex:
         at = order[first]
         word, of = beside[rows[at]], owner[at]
         # In the other order a phrase's places are already sorted by the new word.
-        moved = np.stack([moves[rows[at]], other[of] + first - begin[of]])
+        others = other[of] + first - begin[of]
+        if phrases.shape[1] + 1 < self.longest:
+            # A place moves behind all with a smaller new word, and those before it with the same.
+            moves = np.empty_like(beside)
+            moves[np.argsort(beside, kind="stable")] = np.arange(len(beside))
+            moved = moves[rows[at]]
+        else:  # no phrase gets longer than these
+            moved = others
         real = word > 0
         longer = [word[real, None], phrases[of[real]]]
-        return np.hstack(longer if left else longer[::-1]), (moved if left else moved[::-1])[:, real], found[real]
-
-
-def _bit(lang: bytes, phrase: bytes) -> int:
-    return xxhash.xxh64_intdigest(lang + b"\n" + phrase, 42) & ((1 << BITS) - 1)
+        both = np.stack([moved, others] if left else [others, moved])
+        return np.hstack(longer if left else longer[::-1]), both[:, real], found[real]
 
 
 def _marked(bits: np.ndarray, lang: bytes, phrases: np.ndarray) -> np.ndarray:
     """Whether the bit set has each phrase."""
-    at = np.fromiter((_bit(lang, p) for p in phrases), np.int64, len(phrases))
+    begun = lang + b"\n"
+    hashes = np.array([xxhash.xxh64_intdigest(begun + p, 42) for p in phrases], np.uint64)
+    at = (hashes & np.uint64((1 << BITS) - 1)).astype(np.int64)
     return (bits[at >> 3] >> (at & 7) & 1).astype(bool)
 
 
@@ -120,34 +130,43 @@ def _joined(names: np.ndarray, phrases: np.ndarray) -> np.ndarray:
     return text
 
 
-def shard_phrases(texts: list[bytes], lang: bytes, length: int, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Phrases of ``length`` words in a shard whose parts of ``length - 1`` words are in the bit set."""
+def _frequent_runs(ids: np.ndarray, names: np.ndarray, lang: bytes, length: int, bits: np.ndarray) -> np.ndarray:
+    """The stretches of ``ids`` in which every ``length`` words are in the bit set, with 0 between them.
+
+    Stretches of only ``length`` words hold no longer phrase and are left out.
+    """
+    size, windows = len(names), ids
+    for n in range(1, length):
+        windows = windows[:-1] * size + ids[n:]
+        if n < length - 1:
+            _, windows = np.unique(windows, return_inverse=True)
+    real = np.lib.stride_tricks.sliding_window_view(ids > 0, length).all(axis=1).nonzero()[0]
+    _, first, same = np.unique(windows[real], return_index=True, return_inverse=True)
+    parts = ids[real[first][:, None] + np.arange(length)]
+    good = np.zeros(len(windows) + 1, bool)
+    good[real] = _marked(bits, lang, _joined(names, parts))[same] if len(parts) else False
+    edges = np.flatnonzero(np.diff(good, prepend=False))
+    start, stop = edges[::2], edges[1::2]
+    start, stop = start[stop - start > 1], stop[stop - start > 1]
+    sizes = stop - start + length  # one more than the words, for the 0
+    ends = np.cumsum(sizes)
+    copied = ids[np.minimum(np.arange(sizes.sum()) + np.repeat(start - ends + sizes, sizes), len(ids) - 1)]
+    copied[ends - 1] = 0
+    return np.concatenate([[0], copied])
+
+
+def shard_phrases(texts: list[bytes], lang: bytes, length: int, bits: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Phrases of ``length`` words in a shard all of whose parts are in the bit sets of their lengths."""
     ids, names = pd.factorize(np.array([b"\n", *words_of(texts), b"\n"], dtype=object))
-    none = np.zeros(0, object), np.zeros(0, np.int64)
-    if length == 2:  # rare words end a piece like a mark does
-        keep = _marked(bits, lang, names)
-        keep[0] = False
-        ids = np.where(keep[ids], ids, 0)
-    ids = ids[(ids > 0) | (np.roll(ids, 1) > 0)]
-    if not len(ids):
-        return none
-    index = PhraseIndex(np.concatenate([[0], ids, [0]]), length)
+    for n, marked in enumerate(bits, 1):
+        if len(ids) < length:
+            return np.zeros(0, object), np.zeros(0, np.int64)
+        ids = _frequent_runs(ids, names, lang, n, marked)
+    index = PhraseIndex(ids, length)
     phrases, starts, counts = index.single()
-    real = counts > 0
-    phrases, starts, counts = phrases[real], starts[:, real], counts[real]
     for n in range(2, length + 1):
         phrases, starts, counts = index.extended(phrases, starts, counts, left=n % 2 == 0)
-        if n == length - 1:
-            keep = _marked(bits, lang, _joined(names, phrases))
-            phrases, starts, counts = phrases[keep], starts[:, keep], counts[keep]
-    if not len(phrases):
-        return none
-    if length > 2:  # the part that the last step made new
-        part = phrases[:, :-1] if length % 2 == 0 else phrases[:, 1:]
-        _, first, same = np.unique(part, axis=0, return_index=True, return_inverse=True)
-        keep = _marked(bits, lang, _joined(names, part[first]))[same.ravel()]
-        phrases, counts = phrases[keep], counts[keep]
-    return _joined(names, phrases) if len(phrases) else none[0], counts
+    return _joined(names, phrases), counts
 
 
 def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[bytes]]]:
@@ -174,7 +193,7 @@ def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[bytes]]
     yield from held.items()
 
 
-def _counted(length: int, bits: np.ndarray | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _counted(length: int, bits: list[np.ndarray]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, texts in _shards(batches):
             if length == 1:
@@ -189,9 +208,9 @@ def _counted(length: int, bits: np.ndarray | None) -> Callable[[Iterator[pd.Data
     return count
 
 
-def phrase_counts(texts: DataFrame, length: int, bits: np.ndarray | None = None) -> DataFrame:
+def phrase_counts(texts: DataFrame, length: int, bits: list[np.ndarray] | None = None) -> DataFrame:
     """How often each phrase of ``length`` words occurs in ``texts`` (``lang``, ``text`` as bytes)."""
-    found = texts.mapInPandas(_counted(length, bits), "lang string, phrase binary, n long")
+    found = texts.mapInPandas(_counted(length, bits or []), "lang string, phrase binary, n long")
     return found.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
 
 
@@ -247,9 +266,10 @@ def collocations(docs: DataFrame, text: str = "text", longest: int = 3, least: i
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), utf8(text).alias("text"))
     words = stored(phrase_counts(texts, 1), "phrase_words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    levels = [words.filter(F.col("n") >= least)]
+    levels, bits = [words.filter(F.col("n") >= least)], []
     for length in range(2, longest + 1):
-        counts = phrase_counts(texts, length, frequent_bits(levels[-1])).filter(F.col("n") >= least)
+        bits.append(frequent_bits(levels[-1]))
+        counts = phrase_counts(texts, length, bits).filter(F.col("n") >= least)
         levels.append(stored(counts, "phrase_counts"))
     counts = levels[0]
     for level in levels[1:]:
