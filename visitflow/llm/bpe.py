@@ -19,11 +19,12 @@ import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
+import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.llm.texts import Memory, text_udf, units, utf8
+from visitflow.llm.texts import Memory, small_batches, text_udf, units, utf8
 
 # The split pattern that belongs to the rank files.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -231,23 +232,23 @@ def round_trip(docs: DataFrame, ranks_path: str, text: str = "text", max_states:
     return docs.select("doc_id", run(utf8(text)).alias("_codes")).select("doc_id", "_codes.*")
 
 
-def _ids_and_text(path: str) -> Callable[[Iterable[bytes]], Iterator[tuple]]:
-    def measure(texts: Iterable[bytes]) -> Iterator[tuple]:
-        own = codec(path)
-        for text in texts:
-            ids = own.encode(text)
-            yield len(ids) // 4, ids, b"".join(part.encode() for part in own.decode(ids)) == text
-
-    return measure
-
-
 def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     """All columns of ``docs`` but the text, and the text's tokens.
 
     ``token_ids`` holds little-endian unsigned 32-bit ids, ``n_tokens`` their number, and
     ``decodes_back`` whether they decode to the text. Columns of these names are replaced.
     """
+    small_batches(docs.sparkSession)
     names = ("n_tokens", "token_ids", "decodes_back")
-    others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, *names)]
-    run = text_udf("n_tokens long, token_ids binary, decodes_back boolean", _ids_and_text(ranks_path))
-    return docs.select(*others, run(utf8(text)).alias("_codes")).select(*others, "_codes.*")
+
+    @F.pandas_udf("n_tokens long, token_ids binary, decodes_back boolean")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = Codec(ranks_path)  # of this task: what it has learnt goes when the task ends
+        for texts in batches:
+            ids = [own.encode(t) for t in texts]
+            same = [b"".join(part.encode() for part in own.decode(i)) == t for i, t in zip(ids, texts)]
+            yield pd.DataFrame(dict(zip(names, ([len(i) // 4 for i in ids], ids, same))))
+
+    coded = docs.select(F.struct("*").alias("row"), run(utf8(text)).alias("codes"))
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c not in (text, *names)]
+    return coded.select(*others, "codes.*")

@@ -154,20 +154,23 @@ def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame
     first = placed.filter("size > 0").groupBy("number", "source", "doc_id", "text_hash").agg(F.min("start").alias("start"))
     parts = F.sort_array(F.collect_list(F.struct(F.col("first").cast("int").alias("first"), F.col("length").cast("int").alias("length"))))
     taken = mixed.groupBy("number", "start", "turn").agg(parts.alias("_parts")).join(first, ["number", "start"])
-    taken = taken.select(*[F.col(c).alias(f"_{c}") for c in ("source", "doc_id", "text_hash")], "_parts")
+    taken = taken.select("source", "doc_id", "text_hash", "_parts")
+    rows = docs.select(
+        F.struct("*").alias("_row"), F.col("doc_id").alias("_id"), F.col("source").alias("_source"),
+        F.col(text).alias("_text"), F.xxhash64(text).alias("_hash"),
+    )
     same = (
-        docs["doc_id"].eqNullSafe(taken["_doc_id"])
-        & docs["source"].eqNullSafe(taken["_source"])
-        & (F.xxhash64(docs[text]) == taken["_text_hash"])
+        F.col("_id").eqNullSafe(F.col("doc_id")) & F.col("_source").eqNullSafe(F.col("source")) & (F.col("_hash") == F.col("text_hash"))
     )
     # The first piece may be white space before the first word; it stays with that word.
-    words = F.split(F.regexp_replace(text, r"^[\x20\x09-\x0D]+", ""), _BEFORE_WORD)
+    words = F.split(F.regexp_replace("_text", r"^[\x20\x09-\x0D]+", ""), _BEFORE_WORD)
     # The transform of a one-element array splits each text once, not once for each piece.
     pieces = F.transform(
         F.array(words),
         lambda w: F.array_join(F.transform("_parts", lambda p: F.array_join(F.slice(w, p["first"] + 1, p["length"]), "")), ""),
     )[0]
-    out = docs.join(taken, same).withColumn(text, pieces)
+    mixed_rows = rows.join(taken, same).select("_row", pieces.alias("_taken"))
+    columns = {c: F.col("_row")[c] for c in docs.columns} | {text: F.col("_taken")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        columns["n_chars"] = F.length("_taken").cast(docs.schema["n_chars"].dataType)
+    return mixed_rows.select(*[value.alias(name) for name, value in columns.items()])

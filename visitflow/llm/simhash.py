@@ -126,7 +126,9 @@ def near_links(values: DataFrame, distance: int = 4, blocks: int = 7, tile: int
     task holds more than two tiles at once.
     """
     tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = values.repartition(tasks, "value")  # each value becomes many rows
+    # Each value becomes many rows, so all tasks get some. Dealt by the value itself, they would
+    # stay where an earlier grouping by value has left them.
+    dealt = values.repartition(tasks, F.xxhash64("value"))
     keyed = dealt.select("value", _block_keys(F.col("value"), distance, blocks).alias("_key")).select("value", "_key.*")
     counts = keyed.groupBy("choice", "bits").agg(F.count("*").alias("members")).filter("members > 1")
     met = keyed.join(counts, ["choice", "bits"])
@@ -168,8 +170,8 @@ def keep_one(docs: DataFrame, distance: int = 4, shingle: int = 4, text: str = "
     prints = stored(docs.select("doc_id", hashed.alias("hash"), fingerprint(text, shingle).alias("value")), "fingerprints")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "hash")
     rooted = _with_roots(prints.groupBy("value").agg(F.min(order).alias("first")), distance)
-    kept = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    kept = kept.select(F.col("first.doc_id").alias("_kept_id"), F.col("first.hash").alias("_kept_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_hash") == F.col("_kept_hash"))
-    keyed = docs.withColumn("_hash", hashed)
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).select(*docs.columns)
+    kept = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.doc_id", "first.hash")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), hashed.alias("text_hash"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text_hash") == F.col("hash"))
+    first = rows.join(kept, same, "left_semi").dropDuplicates(["id", "text_hash"])
+    return first.select(*[F.col("row")[c].alias(c) for c in docs.columns])

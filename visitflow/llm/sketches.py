@@ -15,11 +15,21 @@ SHINGLE = 5
 FRACTION = 0.25
 
 
+def _limit(fraction: float) -> int:
+    return int(-(2**63) + fraction * 2**64)
+
+
+def _below(hashes: Column, fraction: float) -> Column:
+    """Those of the ``hashes`` below ``fraction``, or the smallest one if there are none."""
+    kept = F.filter(hashes, lambda h: h < _limit(fraction))
+    return F.when((F.size(kept) > 0) | (F.size(hashes) == 0), kept).otherwise(F.array(F.array_min(hashes)))
+
+
 def sketch(text: Column, shingle: int = SHINGLE, fraction: float = FRACTION) -> Column:
     """The sorted hashes of the text's word shingles that lie below ``fraction``.
 
     A text with fewer words than a shingle is one shingle; one without words has an empty
-    sketch. The smallest hash is always kept, so no other sketch is empty.
+    sketch. If no hash lies below ``fraction`` the smallest one is kept, so no other sketch is empty.
     """
     words = F.filter(F.split(text, WORD_BREAK), lambda w: w != "")
     hashes = F.transform(words, lambda w: F.xxhash64(w))
@@ -29,25 +39,25 @@ def sketch(text: Column, shingle: int = SHINGLE, fraction: float = FRACTION) ->
         # Missing words of a short text are nulls, which leave the hash as it is.
         return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(h, i + n) for n in range(shingle)]))
 
-    limit = int(-(2**63) + fraction * 2**64)
-
-    def below(all_: Column) -> Column:
-        kept = F.filter(all_, lambda h: h < limit)
-        return F.sort_array(F.array_union(kept, F.array(F.array_min(all_))))
-
     # A one-element array and its transform give the intermediate result a name.
     found = F.transform(F.array(hashes), lambda h: F.when(F.size(h) > 0, shingles(h)).otherwise(F.array().cast("array<bigint>")))
-    return F.transform(found, lambda s: F.when(F.size(s) > 0, below(s)).otherwise(s))[0]
+    return F.transform(found, lambda s: F.sort_array(F.array_distinct(_below(s, fraction))))[0]
 
 
-def merged(left: Column, right: Column) -> Column:
+def merged(left: Column, right: Column, fraction: float = FRACTION) -> Column:
     """The sketch of two texts together."""
-    return F.sort_array(F.array_union(left, right))
+    return F.sort_array(_below(F.array_union(left, right), fraction))
 
 
-def contained(part: Column, whole: Column) -> Column:
-    """Estimated share of the shingles of ``part`` that ``whole`` has; 1 for an empty part."""
-    return F.when(F.size(part) == 0, 1.0).otherwise(F.size(F.array_intersect(part, whole)) / F.size(part))
+def contained(part: Column, whole: Column, fraction: float = FRACTION) -> Column:
+    """Estimated share of the shingles of ``part`` that ``whole`` has; 1 for an empty part.
+
+    Null where ``part`` is too short to have a hash below ``fraction``: a longer text may hold
+    it all and yet not have its smallest hash in the sketch.
+    """
+    known = F.filter(part, lambda h: h < _limit(fraction))
+    share = F.when(F.size(known) > 0, F.size(F.array_intersect(known, whole)) / F.size(known))
+    return F.when(F.size(part) == 0, 1.0).otherwise(share)
 
 
 def likeness(left: Column, right: Column) -> Column:

@@ -32,7 +32,9 @@ from visitflow.llm.tiles import meeting_groups
 LENGTH = 400
 GRAM = 64
 SEGMENT = 1 << 20  # bytes hashed at once
+PLACE_BITS = 24  # enough for the places in two segments
 TILE = 4096  # contexts of one anchor hash compared at once
+SEEN_BITS = 26  # the set of repeated anchors has 2 ** SEEN_BITS bits: 8 MB
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _BYTES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -45,6 +47,7 @@ class PrefixHashes:
     _inverses = np.ones(1, np.uint64)
 
     def __init__(self, text: np.ndarray):
+        self.text = text
         n = len(text) + 1
         if len(PrefixHashes._powers) < n:
             for name, base in (("_powers", _BASE), ("_inverses", pow(_BASE, -1, 1 << 64))):
@@ -73,8 +76,9 @@ def anchors(text: np.ndarray, starts: np.ndarray, length: int = LENGTH, gram: in
         return empty, empty, empty, empty, empty
     hashes = PrefixHashes(text).all(gram)
     mixed = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    # The place goes into the low bits: the minimum then names the first smallest hash.
-    bits = np.uint64(int(len(text)).bit_length())
+    # The place goes into the low bits: the minimum then names the first smallest hash. Equal
+    # windows must find equal minima in any batch, so the hashes always keep the same bits.
+    bits = np.uint64(PLACE_BITS)
     lowest = (mixed >> bits << bits) | np.arange(len(mixed), dtype=np.uint64)
     reach, width = length - gram + 1, 1
     while 2 * width <= reach:
@@ -95,15 +99,49 @@ def anchors(text: np.ndarray, starts: np.ndarray, length: int = LENGTH, gram: in
     return own, hashes[at].view(np.int64), at - starts[own], first - starts[own], last - starts[own]
 
 
-def _anchor_rows(length: int, gram: int):
-    """Anchors of whole texts. Texts are hashed together up to ``SEGMENT`` bytes; longer ones
-    in segments that overlap by a window."""
+Part = tuple[bytes, int, int, bytes]  # digest and id of a text, and a part of it with its place
 
-    def frame(parts: list[tuple[bytes, int, int, bytes]]) -> pd.DataFrame:
+
+def _segments(batches: Iterator[pd.DataFrame], length: int) -> Iterator[list[Part]]:
+    """Parts of whole texts, ``SEGMENT`` bytes or little more at once. Longer texts are cut into
+    parts that overlap by a window."""
+    parts, size = [], 0
+    for batch in batches:
+        for id_, text in zip(batch["id"].tolist(), batch["text"]):
+            digest = hashlib.md5(text).digest()
+            for begin in range(0, max(len(text) - length + 1, 0), SEGMENT):
+                part = text[begin : begin + SEGMENT + length - 1]
+                parts.append((digest, id_, begin, part))
+                size += len(part)
+                if size >= SEGMENT:
+                    yield parts
+                    parts, size = [], 0
+    if parts:
+        yield parts
+
+
+def _anchor_hashes(length: int, gram: int):
+    """The hashes of all anchors."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for parts in _segments(batches, length):
+            starts = np.cumsum([0, *(len(part) for _, _, _, part in parts)])
+            text = np.frombuffer(b"".join(part for _, _, _, part in parts), np.uint8)
+            yield pd.DataFrame({"anchor": anchors(text, starts, length, gram)[1]})
+
+    return find
+
+
+def _anchor_rows(length: int, gram: int, repeated: np.ndarray):
+    """The anchors that the bit set ``repeated`` has, with the place and a digest of what is around them."""
+
+    def frame(parts: list[Part]) -> pd.DataFrame:
         starts = np.cumsum([0, *(len(part) for _, _, _, part in parts)])
         joined = b"".join(part for _, _, _, part in parts)
-        text = np.frombuffer(joined, np.uint8)
-        own, hashes, place, first, last = anchors(text, starts, length, gram)
+        found = anchors(np.frombuffer(joined, np.uint8), starts, length, gram)
+        bit = found[1] & ((1 << SEEN_BITS) - 1)
+        live = (repeated[bit >> 3] >> (bit & 7) & 1).astype(bool)
+        own, hashes, place, first, last = (values[live] for values in found)
         digests = np.array([d for d, _, _, _ in parts], object)
         ids = np.array([i for _, i, _, _ in parts], np.int64)
         begins = np.array([b for _, _, b, _ in parts], np.int64)[own]
@@ -112,31 +150,32 @@ def _anchor_rows(length: int, gram: int):
         rows = {"digest": digests[own], "id": ids[own], "anchor": hashes, "around": around}
         return pd.DataFrame(rows | {"place": place + begins, "first": first + begins, "last": last + begins})
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts, size = [], 0
-        for batch in batches:
-            for id_, text in zip(batch["id"].tolist(), batch["text"]):
-                digest = hashlib.md5(text).digest()
-                for begin in range(0, max(len(text) - length + 1, 0), SEGMENT):
-                    part = text[begin : begin + SEGMENT + length - 1]
-                    parts.append((digest, id_, begin, part))
-                    size += len(part)
-                    if size >= SEGMENT:
-                        yield frame(parts)
-                        parts, size = [], 0
-        if parts:
-            yield frame(parts)
+    return lambda batches: map(frame, _segments(batches, length))
 
-    return find
 
+def repeated_anchors(hashes: DataFrame) -> np.ndarray:
+    """A bit set, made by the tasks, of the anchors that occur more than once.
+
+    Its size is fixed: on very large inputs it also lets single anchors pass, which only take
+    room until they are grouped. It never lacks a repeated one.
+    """
+    repeated = hashes.groupBy("anchor").agg(F.count("*").alias("times")).filter("times > 1")
+    bit = F.col("anchor").bitwiseAND(F.lit((1 << SEEN_BITS) - 1))
+    parts = repeated.select(F.shiftright(bit, 15).alias("part"), bit.bitwiseAND(F.lit(32767)).alias("place"))
+    bits = np.zeros(1 << (SEEN_BITS - 3), np.uint8)
+    for part, found in parts.groupBy("part").agg(F.bitmap_construct_agg("place")).toLocalIterator():  # at most 2,048 rows
+        bits[part << 12 : (part + 1) << 12] = np.frombuffer(found, np.uint8)
+    return bits
 
-def sort_suffixes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """The order of the suffixes ``text[start:end]``, group by group, by mergesort.
+
+def sort_suffixes(hashes: PrefixHashes, starts: np.ndarray, ends: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """The order of the suffixes ``text[start:end]`` of a hashed text, group by group, by mergesort.
 
     All pairs of sorted runs of one length are merged together: each suffix finds its place in
     the neighbouring run by binary search.
     """
-    hashes = PrefixHashes(text)
+    text = hashes.text
+    pad = np.append(text, 0)
 
     def before(a: np.ndarray, b: np.ndarray, ties: np.ndarray) -> np.ndarray:
         """Is suffix a smaller than b? Equal ones give ``ties``."""
@@ -150,7 +189,6 @@ def sort_suffixes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, group:
             equal = hashes.of(starts[a], middle) == hashes.of(starts[b], middle)
             low, high = np.where(open_ & equal, middle, low), np.where(open_ & ~equal, middle - 1, high)
         inner = low < room
-        pad = np.append(text, 0)
         x, y = pad[np.where(inner, starts[a] + low, len(text))], pad[np.where(inner, starts[b] + low, len(text))]
         shorter, longer = ends[a] - starts[a], ends[b] - starts[b]
         result[same] = np.where(inner, x < y, np.where(shorter != longer, shorter < longer, ties[same]))
@@ -191,8 +229,8 @@ def repeated_windows(
     found = np.zeros(len(text) + 1, bool)
     if len(begins) < 2:
         return found
-    order = sort_suffixes(text, places, ends, group)
     hashes = PrefixHashes(text)
+    order = sort_suffixes(hashes, places, ends, group)
     windows = np.lib.stride_tricks.sliding_window_view(text, length)
     partner = np.full(len(begins), -1)  # whose bytes are known to equal, from the step before
     for back in range(int((places - begins).max()) + 1):
@@ -216,7 +254,7 @@ def repeated_windows(
     return found
 
 
-def _spans(length: int, batch_bytes: int = 4 << 20):
+def _spans(length: int, batch_bytes: int = 1 << 20):
     """Repeated spans among contexts that arrive sorted by group."""
 
     def spans(rows: pd.DataFrame) -> pd.DataFrame:
@@ -286,9 +324,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     """
     rows = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("id"), "text")
     columns = "digest binary, id long, anchor long, around binary, place long, first long, last long"
-    found = stored(rows.mapInPandas(_anchor_rows(length, gram), columns), "anchors")
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("times")).filter("times > 1").select("anchor")
-    live = stored(found.join(repeated, "anchor"), "repeated_anchors")
+    repeated = repeated_anchors(rows.mapInPandas(_anchor_hashes(length, gram), "anchor long"))
+    live = stored(rows.mapInPandas(_anchor_rows(length, gram, repeated), columns), "repeated_anchors")
     one = F.min(F.struct("id", "digest", "place", "first", "last")).alias("one")
     contexts = live.groupBy("anchor", "around").agg(F.count("*").alias("copies"), one)
     copied = live.join(contexts.filter("copies > 1").select("anchor", "around"), ["anchor", "around"])
