@@ -70,8 +70,8 @@ def test_long_texts_are_cut_into_shards_where_pieces_end(monkeypatch):
     batch = pd.DataFrame({"lang": ["a", "b", "a"], "text": [text.encode(), b"x y. z", b""]})
     shards = list(phrases._shards(iter([batch])))
     assert len(shards) > 5
-    words = Counter(w for lang, texts in shards if lang == "a" for w in phrases.words_of(texts) if w != b"\n")
-    assert words == Counter(phrases.words_of([text.encode()])) - Counter({b"\n": 10**6})
+    words = Counter(w for lang, texts in shards if lang == "a" for w in phrases.words_of(texts) if w != phrases.END)
+    assert words == Counter(phrases.words_of([text.encode()])) - Counter({phrases.END: 10**6})
 
 
 def test_intervals_of_an_index_hold_all_places_of_their_phrases():

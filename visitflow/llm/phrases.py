@@ -30,17 +30,15 @@ from visitflow.llm.texts import small_batches, utf8
 SHARD = 8 << 20  # bytes of text indexed at once
 BITS = 25  # the bit set has 2 ** BITS bits: 4 MB
 
-# Lower case for A-Z, a line feed for every mark that ends a piece, a space for a tab.
+# Lower case for A-Z, and one byte that UTF-8 never has for every mark that ends a piece.
 _ENDS = b".,;:!?\n\v\f\r"
-_PLAIN = bytes.maketrans(
-    b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _ENDS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(_ENDS)
-)
+END = b"\xff"
+_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + _ENDS, b"abcdefghijklmnopqrstuvwxyz" + END * len(_ENDS))
 
 
 def words_of(texts: list[bytes]) -> list[bytes]:
-    """All words in order, with a line feed before, between and after pieces."""
-    spaced = b"\n".join([b"", *texts, b""]).translate(_PLAIN).replace(b"\n", b" \n ")
-    return [word for word in spaced.split(b" ") if word]
+    """All words in order, with ``END`` before, between and after pieces."""
+    return END.join([b"", *texts, b""]).translate(_PLAIN).replace(END, b" \xff ").split()
 
 
 class PhraseIndex:
@@ -107,15 +105,15 @@ class PhraseIndex:
 
 def _marked(bits: np.ndarray, lang: bytes, phrases: np.ndarray) -> np.ndarray:
     """Whether the bit set has each phrase."""
-    begun = lang + b"\n"
-    hashes = np.array([xxhash.xxh64_intdigest(begun + p, 42) for p in phrases], np.uint64)
+    seed = xxhash.xxh64_intdigest(lang, 42)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(p, seed) for p in phrases), np.uint64, len(phrases))
     at = (hashes & np.uint64((1 << BITS) - 1)).astype(np.int64)
     return (bits[at >> 3] >> (at & 7) & 1).astype(bool)
 
 
 def frequent_bits(phrases: DataFrame) -> np.ndarray:
     """The bit set of ``phrases`` (``lang``, ``phrase``), made by the tasks."""
-    bit = F.xxhash64(F.concat_ws("\n", "lang", "phrase")).bitwiseAND(F.lit((1 << BITS) - 1))
+    bit = F.xxhash64("lang", "phrase").bitwiseAND(F.lit((1 << BITS) - 1))
     parts = phrases.select(F.shiftright(bit, 15).alias("part"), bit.bitwiseAND(F.lit(32767)).alias("place"))
     bits = np.zeros(1 << (BITS - 3), np.uint8)
     for part, found in parts.groupBy("part").agg(F.bitmap_construct_agg("place")).collect():  # at most 1,024 rows
@@ -135,16 +133,20 @@ def _frequent_runs(ids: np.ndarray, names: np.ndarray, lang: bytes, length: int,
 
     Stretches of only ``length`` words hold no longer phrase and are left out.
     """
-    size, windows = len(names), ids
-    for n in range(1, length):
-        windows = windows[:-1] * size + ids[n:]
-        if n < length - 1:
-            _, windows = np.unique(windows, return_inverse=True)
-    real = np.lib.stride_tricks.sliding_window_view(ids > 0, length).all(axis=1).nonzero()[0]
-    _, first, same = np.unique(windows[real], return_index=True, return_inverse=True)
-    parts = ids[real[first][:, None] + np.arange(length)]
-    good = np.zeros(len(windows) + 1, bool)
-    good[real] = _marked(bits, lang, _joined(names, parts))[same] if len(parts) else False
+    if length == 1:
+        good = np.append((_marked(bits, lang, names) & (names != END))[ids], False)
+    else:
+        size, windows = len(names), ids
+        for n in range(1, length):
+            windows = windows[:-1] * size + ids[n:]
+            if n < length - 1:
+                _, windows = np.unique(windows, return_inverse=True)
+        real = np.lib.stride_tricks.sliding_window_view(ids > 0, length).all(axis=1).nonzero()[0]
+        _, first, same = np.unique(windows[real], return_index=True, return_inverse=True)
+        good = np.zeros(len(windows) + 1, bool)
+        if len(real):
+            parts = ids[real[first][:, None] + np.arange(length)]
+            good[real] = _marked(bits, lang, _joined(names, parts))[same]
     edges = np.flatnonzero(np.diff(good, prepend=False))
     start, stop = edges[::2], edges[1::2]
     start, stop = start[stop - start > 1], stop[stop - start > 1]
@@ -157,7 +159,7 @@ def _frequent_runs(ids: np.ndarray, names: np.ndarray, lang: bytes, length: int,
 
 def shard_phrases(texts: list[bytes], lang: bytes, length: int, bits: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Phrases of ``length`` words in a shard all of whose parts are in the bit sets of their lengths."""
-    ids, names = pd.factorize(np.array([b"\n", *words_of(texts), b"\n"], dtype=object))
+    ids, names = pd.factorize(np.array([END, *words_of(texts)], dtype=object))
     for n, marked in enumerate(bits, 1):
         if len(ids) < length:
             return np.zeros(0, object), np.zeros(0, np.int64)
@@ -198,7 +200,7 @@ def _counted(length: int, bits: list[np.ndarray]) -> Callable[[Iterator[pd.DataF
         for lang, texts in _shards(batches):
             if length == 1:
                 words = Counter(words_of(texts))
-                del words[b"\n"]
+                del words[END]
                 phrases, counts = list(words), list(words.values())
             else:
                 phrases, counts = shard_phrases(texts, lang.encode(), length, bits)
