@@ -35,6 +35,14 @@ WAIT_START_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 WAIT_END_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,9}\z"
 COMPACT_DATE_PATTERN = r"^\d{8}\z"
 
+# Text that is a whole number, a decimal number, or true or false in any case.
+WHOLE_PATTERN = r"^[+-]?\d+\z"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+BOOLEAN_PATTERN = r"(?i)^(true|false)\z"
+# Stored tables whose name ends like this are timestamped snapshots, never the default. The end
+# is written so that Spark and Python read it alike.
+SNAPSHOT_PATTERN = r"_limpia_\d{8}_\d{6}(?![\s\S])"
+
 # Patient age groups: (upper age bound, exclusive, label), youngest first.
 AGE_GROUPS = [(18, "Niño/a"), (40, "Joven"), (65, "Adulto"), (None, "Adulto mayor")]
 AGE_GROUP_LABELS = [label for _, label in AGE_GROUPS]
@@ -50,6 +58,12 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def parse_number(c: Column | str) -> Column:
+    """Numbers, and text that is a decimal number, as double; NaN and anything else is null."""
+    text = _col(c).cast("string")
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+
+
 def _date_text(c: Column | str) -> Column:
     """A value as text; whole floating numbers without exponent or fraction."""
     c = _col(c)

@@ -210,13 +210,7 @@ def dashboard_tables(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -
     prepared.write.parquet(path)
     prepared = spark.read.parquet(path)
     panel = metrics.panel_rows(prepared, as_of).filter(F.col("branch").isNotNull())
-    return {
-        "violin": stats.kde(panel, "total_min", by=["branch"], points=200, rule="silverman", extend=2.0),
-        "trend": stats.ols_trend(panel, "wait_min", "service_min", by=["branch"]),
-        "daily_mean_service": metrics.daily_mean(panel, "service_min"),
-        "correlations": stats.pearson_matrix(panel, TIME_METRICS, by=["branch"], undefined=0.0),
-        "age_group_daily_mean": metrics.age_group_daily_mean(panel),
-        "daily_sla": metrics.sla_rates(panel, by=["branch", "visit_date"]),
+    return branch_panels(panel) | {
         "total_time_density": stats.histogram(prepared, "total_min", 40).withColumn(
             "density", F.col("count") / (F.col("upper") - F.col("lower"))
         ),
@@ -230,6 +224,18 @@ def dashboard_tables(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -
     }
 
 
+def branch_panels(panel: DataFrame) -> dict[str, DataFrame]:
+    """The six tables behind the per-branch panels, from panel rows with a branch."""
+    return {
+        "violin": stats.kde(panel, "total_min", by=["branch"], points=200, rule="silverman", extend=2.0),
+        "trend": stats.ols_trend(panel, "wait_min", "service_min", by=["branch"]),
+        "daily_mean_service": metrics.daily_mean(panel, "service_min"),
+        "correlations": stats.pearson_matrix(panel, TIME_METRICS, by=["branch"], undefined=0.0),
+        "age_group_daily_mean": metrics.age_group_daily_mean(panel),
+        "daily_sla": metrics.sla_rates(panel, by=["branch", "visit_date"]),
+    }
+
+
 def dashboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`dashboard_tables` in one long table: table, branch, item, statistic, value."""
     parts = []

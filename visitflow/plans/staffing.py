@@ -7,9 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitflow.functions.columns import DECIMAL_PATTERN, WHOLE_PATTERN
 from visitflow.operators import demand, staffing
 from visitflow.operators.projection import normalize_columns
+from visitflow.plans import uploads
 from visitflow.session import materialize
+from visitflow.sources import registry
 from visitflow.sources.tables import shift_catalog, staffing_requests, visit_export
 
 # Default costs per shift and patients served per employee and hour.
@@ -100,8 +103,6 @@ def hourly_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # A finite number in plain or exponent notation, and a whole number with optional sign.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-WHOLE_PATTERN = r"^[+-]?\d+$"
 
 
 def _trimmed(c: str) -> F.Column:
@@ -116,7 +117,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """
     def number(c: str, default: float) -> F.Column:
         t = _trimmed(c)
-        return F.when(F.col(c).isNull(), F.lit(default)).when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+        return F.when(F.col(c).isNull(), F.lit(default)).when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
     t_cap = _trimmed("t_capacity")
     capacity = F.when(F.col("t_capacity").isNull(), F.lit(CAPACITY)).when(t_cap.rlike(WHOLE_PATTERN), t_cap.try_cast("int"))
@@ -221,22 +222,10 @@ def stored_table_staffing_plan(
     cost_part: float = COST_PART,
     capacity: int = CAPACITY,
 ) -> DataFrame:
-    """A staffing request end to end: ingest the upload folder, pick the default
-    table, read it afresh from storage and plan shifts for every branch in it."""
-    import uuid
-
-    from visitflow.plans import uploads
-    from visitflow.session import work_dir
-    from visitflow.sources.tables import upload_files
-
+    """A staffing request end to end: read the default stored table afresh and plan shifts for
+    every branch in it. The upload folder is loaded only if it has changed."""
     staffing.check_parameters(cost_full, cost_part, capacity)
-    root = work_dir(spark, "staffing_request")
-    database = f"uploads_{uuid.uuid4().hex[:12]}"
-    result = uploads.ingest(
-        spark, upload_files(spark, tables_dir), database, f"{root}/tables", staging_dir=f"{root}/records"
-    )
-    chosen = uploads.default_table(result["audit"]).first()["table_name"]
-    table = spark.read.table(f"`{database}`.`{uploads.catalog_name(chosen)}`")
+    table = registry.read_stored(spark, uploads.stored_uploads(spark, tables_dir))
     return plan_from_stored_table(table, shift_catalog(spark, tables_dir), cost_full, cost_part, capacity)
 
 

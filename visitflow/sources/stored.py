@@ -13,15 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from visitflow.functions.columns import BOOLEAN_PATTERN, DECIMAL_PATTERN, SNAPSHOT_PATTERN, WHOLE_PATTERN
 from visitflow.sources import files
 from visitflow.sources.uploads import INGEST_MISSING
 
-# Table names ending like this are timestamped snapshots, never the default table.
-SNAPSHOT_PATTERN = re.compile(r"_limpia_\d{8}_\d{6}$")
-WHOLE_PATTERN = r"^[+-]?\d+$"
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-BOOLEAN_PATTERN = r"(?i)^(true|false)$"
-
 
 def storage_type(data_type: T.DataType) -> T.DataType:
     """The five-way storage mapping: integers -> bigint, floats -> double, booleans,
@@ -102,7 +97,7 @@ def default_table_name(spark: SparkSession, database: str) -> str:
     """
     names = sorted(t.name for t in spark.catalog.listTables(database))
     for name in names:
-        if not SNAPSHOT_PATTERN.search(name):
+        if not re.search(SNAPSHOT_PATTERN, name):
             return name
     raise ValueError(f"database {database!r} has no table that is not a snapshot")
 
