@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from tests.conftest import data_root
+from visitflow.operators import staffing as operators
 from visitflow.operators.staffing import min_cost_cover
 from visitflow.plans import staffing
 
@@ -104,3 +105,27 @@ def test_request_scenarios(spark):
     for r in rows.sample(n=min(60, len(rows)), random_state=1).itertuples():
         per_hour = means.loc[r.branch].to_dict() if r.branch in means.index.get_level_values(0) else {}
         assert r.min_cost == pytest.approx(_objective(per_hour, r.capacity, r.cost_full, r.cost_part))
+
+
+def test_any_number_of_capacities_and_shifts_equals_the_direct_solution(spark):
+    hours = range(6, 20)
+    demand = {"A": [float(7 * h % 90) for h in hours], "B": [0.0] * 13 + [2500.5], "C": [0.0] * 14}
+    grid = spark.createDataFrame([(b, h, d) for b, ds in demand.items() for h, d in zip(hours, ds)], "branch string, hour int, demand double")
+    # Many shifts share the same hours; only 18 shapes differ.
+    shapes = [("full_time", s, 8) for s in range(6, 13)] + [("part_time", s, 4) for s in range(6, 17)]
+    catalog = spark.createDataFrame([(f"S{n:05}", *shapes[n % 18]) for n in range(10_800)], "shift_id string, kind string, start_hour int, length_hours int")
+    forms = [(c, "150", str(60 + c % 50), str(c)) for c in [*range(1, 3000, 7), 2_000_000_000]]
+    requests = spark.createDataFrame(forms, "request_id long, t_cost_full string, t_cost_part string, t_capacity string")
+    found = {(r.request_id, r.branch): r.min_cost for r in staffing.scenario_costs(requests, grid, catalog).collect()}
+    assert len(found) == 3 * len(forms)
+    for capacity in (1, 8, 50, 99, 1002, 2997, 2_000_000_000):
+        if (capacity, "A") in found:
+            for branch, needs in demand.items():
+                required = [max(1, math.ceil(d / capacity)) for d in needs]
+                arcs = [(s - 6, n, 150.0 if k == "full_time" else 60.0 + capacity % 50) for k, s, n in shapes]
+                assert found[capacity, branch] == pytest.approx(operators.min_cost_cover(required, arcs)[1])
+    plan = operators.optimize_shifts(operators.required_staff(grid), catalog).collect()
+    assert len(plan) == 3 * 10_800
+    for branch in demand:
+        own = [r for r in plan if r.branch == branch]
+        assert sum(r.headcount * (150 if r.kind == "full_time" else 90) for r in own) == own[0].objective

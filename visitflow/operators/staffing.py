@@ -21,10 +21,10 @@ branch's visits ever reach Python.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitflow.operators.demand import CLOSE_HOUR, OPEN_HOUR
@@ -34,8 +34,6 @@ DEFAULT_COST_PART = 90.0
 DEFAULT_CAPACITY = 10
 FULL_TIME = "full_time"
 PART_TIME = "part_time"
-# Upper bound on the rows of a shift catalogue shipped to every task.
-MAX_CATALOG_ROWS = 10_000
 
 _INF = float("inf")
 
@@ -190,28 +188,23 @@ def usable_shifts(catalog: DataFrame, first: int = OPEN_HOUR, last: int = CLOSE_
     )
 
 
-def collect_catalog(catalog: DataFrame, first: int = OPEN_HOUR, last: int = CLOSE_HOUR) -> list[tuple]:
-    """The usable shifts as a small, ordered list, checked against :data:`MAX_CATALOG_ROWS`."""
-    rows = (
-        usable_shifts(catalog, first, last)
-        .select("shift_id", "kind", "start_hour", "length_hours")
-        .orderBy("kind", "start_hour", "shift_id")
-        .limit(MAX_CATALOG_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError(f"shift catalogue exceeds {MAX_CATALOG_ROWS} usable shifts")
-    return [(r.shift_id, r.kind, r.start_hour, r.length_hours) for r in rows]
+def shift_shapes(catalog: DataFrame, first: int = OPEN_HOUR, last: int = CLOSE_HOUR) -> list[tuple[str, int, int]]:
+    """The distinct ``(kind, start_hour, length_hours)`` of usable shifts.
+
+    Shifts of one shape are interchangeable, and there are few shapes however long the
+    catalogue is: at most one for each kind, start and length within the opening hours.
+    """
+    shapes = usable_shifts(catalog, first, last).select("kind", "start_hour", "length_hours").distinct()
+    return sorted((r.kind, r.start_hour, r.length_hours) for r in shapes.collect())
 
 
 def shift_coverage(branch_hours: DataFrame, catalog: DataFrame, first: int = OPEN_HOUR, last: int = CLOSE_HOUR) -> DataFrame:
     """``(branch, hour, shift_id, kind)`` for every branch-hour and every shift covering it.
 
-    An equi-join on ``hour`` against the exploded catalogue; the catalogue is tiny and
-    bounded, so it is broadcast.
+    An equi-join on ``hour`` against the exploded catalogue.
     """
     covered = usable_shifts(catalog, first, last).select("shift_id", "kind", F.explode("hours").alias("hour"))
-    return branch_hours.select("branch", "hour").join(F.broadcast(covered), "hour").select(
+    return branch_hours.select("branch", "hour").join(covered, "hour").select(
         "branch", F.col("hour").cast("int"), "shift_id", "kind"
     )
 
@@ -240,19 +233,20 @@ def optimize_shifts(
     ``required`` has ``branch, hour, required`` for the hours first..last. ``keys`` are
     the (string) columns that identify one plan, ``branch`` by default. With
     ``cost_basis="shift"`` each shift is charged its kind's rate once; with ``"hour"`` the
-    rate is charged per hour of the shift. Zero headcounts are returned too.
+    rate is charged per hour of the shift. Zero headcounts are returned too. Of several shifts
+    with the same hours and kind, the first by name gets the staff.
     """
     check_parameters(cost_full, cost_part)
     if cost_basis not in ("shift", "hour"):
         raise ValueError(f"cost_basis must be 'shift' or 'hour', got {cost_basis!r}")
-    shifts = collect_catalog(catalog, first, last)
+    shapes = shift_shapes(catalog, first, last)
     n_hours = last - first + 1
 
     def rate(kind: str, length: int) -> float:
         base = cost_full if kind == FULL_TIME else cost_part
         return base * length if cost_basis == "hour" else base
 
-    arcs = [(start - first, length, rate(kind, length)) for _, kind, start, length in shifts]
+    arcs = [(start - first, length, rate(kind, length)) for kind, start, length in shapes]
 
     def plan(pdf: pd.DataFrame) -> pd.DataFrame:
         need = [0] * n_hours
@@ -261,49 +255,48 @@ def optimize_shifts(
                 need[int(h) - first] = int(r)
         res = min_cost_cover(need, arcs)
         counts, objective = res if res is not None else ([None] * len(arcs), None)
-        out = {k: [pdf[k].iloc[0]] * len(shifts) for k in keys}
+        out = {k: [pdf[k].iloc[0]] * len(shapes) for k in keys}
         return pd.DataFrame(
             {
                 **out,
-                "shift_id": [s[0] for s in shifts],
-                "kind": [s[1] for s in shifts],
+                "kind": [s[0] for s in shapes],
+                "start_hour": [s[1] for s in shapes],
+                "length_hours": [s[2] for s in shapes],
                 "headcount": pd.array(counts, dtype="Int64"),
-                "objective": pd.array([objective] * len(shifts), dtype="Float64"),
+                "objective": pd.array([objective] * len(shapes), dtype="Float64"),
             }
         )
 
     key_schema = ", ".join(f"{k} string" for k in keys)
-    schema = f"{key_schema}, shift_id string, kind string, headcount bigint, objective double"
-    return required.select(*keys, "hour", "required").groupBy(*keys).applyInPandas(plan, schema)
+    schema = f"{key_schema}, kind string, start_hour int, length_hours int, headcount bigint, objective double"
+    plans = required.select(*keys, "hour", "required").groupBy(*keys).applyInPandas(plan, schema)
+    shape = ["kind", "start_hour", "length_hours"]
+    order = Window.partitionBy(*shape).orderBy("shift_id")
+    shifts = usable_shifts(catalog, first, last).select("shift_id", *shape, F.row_number().over(order).alias("turn"))
+    staff = F.when((F.col("turn") == 1) | F.col("headcount").isNull(), F.col("headcount")).otherwise(0)
+    return plans.join(shifts, shape).select(*keys, "shift_id", "kind", staff.cast("bigint").alias("headcount"), "objective")
 
 
-def branch_frontiers(
-    required_by_capacity: DataFrame,
+def requirement_frontiers(
+    requirements: DataFrame,
     catalog: DataFrame,
     first: int = OPEN_HOUR,
     last: int = CLOSE_HOUR,
 ) -> DataFrame:
-    """Per ``(branch, capacity)``, the cost frontier of :func:`cost_frontier`.
+    """The cost frontier (see :func:`cost_frontier`) of every distinct requirement.
 
-    Input: ``branch, capacity, hour, required``. Output: ``branch, capacity,
-    frontier array<struct<full:bigint, part:bigint>>``.
+    ``requirements`` has ``required``, the staff needed in each hour first..last as an array.
+    Adds ``frontier array<struct<full:bigint, part:bigint>>``; each requirement is solved once.
     """
-    shifts = collect_catalog(catalog, first, last)
-    arcs = [(start - first, length, kind) for _, kind, start, length in shifts]
-    n_hours = last - first + 1
+    arcs = [(start - first, length, kind) for kind, start, length in shift_shapes(catalog, first, last)]
 
-    def frontier(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for cap, grp in pdf.groupby("capacity", sort=True):
-            need = [0] * n_hours
-            for h, r in zip(grp["hour"], grp["required"]):
-                need[int(h) - first] = int(r)
-            pts = cost_frontier(need, arcs)
-            rows.append((pdf["branch"].iloc[0], int(cap), [{"full": int(f), "part": int(p)} for f, p in pts]))
-        return pd.DataFrame(rows, columns=["branch", "capacity", "frontier"])
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [[{"full": int(f), "part": int(p)} for f, p in cost_frontier(list(map(int, r)), arcs)] for r in batch["required"]]
+            yield pd.DataFrame({"required": batch["required"], "frontier": found})
 
-    schema = "branch string, capacity int, frontier array<struct<full:bigint,part:bigint>>"
-    return required_by_capacity.groupBy("branch").applyInPandas(frontier, schema)
+    schema = "required array<int>, frontier array<struct<full:bigint,part:bigint>>"
+    return requirements.select("required").distinct().mapInPandas(solve, schema)
 
 
 def hourly_roster(plan: DataFrame, coverage: DataFrame, required: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from visitflow.functions import RAW_COLUMNS
 from visitflow.operators import cleaning, demand, metrics, stats
 from visitflow.session import work_dir
-from visitflow.sources.tables import balanced, visit_export
+from visitflow.sources.tables import visit_export
 
 AS_OF = metrics.AS_OF
 TIME_METRICS = ["wait_min", "service_min", "total_min"]
@@ -204,7 +204,7 @@ def dashboard_tables(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -
     """
     raw = visit_export(spark, tables_dir)
     metrics.check_columns(raw, RAW_COLUMNS)
-    prepared = metrics.prepare_visits(balanced(raw))
+    prepared = metrics.prepare_visits(raw)
     # Twelve tables read the prepared rows: parse them once and read the written copy.
     path = work_dir(spark, "dashboard_rows")
     prepared.write.parquet(path)

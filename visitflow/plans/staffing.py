@@ -19,10 +19,6 @@ from visitflow.sources.tables import shift_catalog, staffing_requests, visit_exp
 CAPACITY = staffing.DEFAULT_CAPACITY
 COST_FULL = staffing.DEFAULT_COST_FULL
 COST_PART = staffing.DEFAULT_COST_PART
-# Above this many distinct capacities the per-branch frontier job refuses to run;
-# capacities beyond the largest demand are folded together first, so the bound is on
-# patients per hour at one branch, not on data size.
-MAX_DISTINCT_CAPACITIES = 100_000
 
 
 def branch_demand(raw: DataFrame) -> DataFrame:
@@ -102,9 +98,6 @@ def hourly_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staffing.hourly_cost(hourly_roster(spark, tables_dir), COST_FULL, COST_PART)
 
 
-# A finite number in plain or exponent notation, and a whole number with optional sign.
-
-
 def _trimmed(c: str) -> F.Column:
     return F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
 
@@ -139,35 +132,31 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 def scenario_costs(requests: DataFrame, demand_df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Least staffing cost of every branch under every valid request's costs and capacity.
 
-    Costs enter the optimum only through the totals of full- and part-time shifts, so each
-    branch's cost frontier is computed once per distinct capacity and every request is
-    answered by an equi-join on capacity and a minimum over the frontier's corners.
-    Capacities at or above a branch network's largest demand all require one person per
-    hour, so they are folded into one value first; that keeps the set of distinct
-    capacities bounded by demand, not by the number of requests.
+    Costs enter the optimum only through the totals of full- and part-time shifts, so every
+    request is answered by a minimum over the corners of a cost frontier. A frontier depends on
+    the staff required per hour, which changes with the capacity in steps: each distinct
+    requirement is solved once, whatever branches and capacities lead to it. From a branch's
+    largest demand on, all capacities require one person per hour and count as one.
     """
     valid = parse_requests(requests)
-    # One row per branch and opening hour, read three times below.
-    demand_df = materialize(demand_df)
-    max_demand = demand_df.select(F.max("demand")).scalar()
-    cap_key = F.least(F.col("capacity"), F.greatest(F.ceil(max_demand), F.lit(1)).cast("int"))
-    valid = valid.withColumn("cap_key", cap_key.cast("int"))
-    caps = valid.select("cap_key").distinct()
-    n_caps = caps.count()
-    if n_caps > MAX_DISTINCT_CAPACITIES:
-        raise ValueError(f"{n_caps} distinct capacities exceed {MAX_DISTINCT_CAPACITIES}")
-    cap_list = F.array_sort(F.collect_set("cap_key"))
-    cap_array = caps.select(cap_list).scalar()
-    per_cap = demand_df.select("branch", "hour", "demand", F.explode(cap_array).alias("capacity"))
-    per_cap = per_cap.withColumn(
-        "required", F.greatest(F.lit(1), F.ceil(F.col("demand") / F.col("capacity").cast("double"))).cast("int")
-    )
-    frontiers = staffing.branch_frontiers(per_cap.select("branch", "capacity", "hour", "required"), catalog)
-    joined = valid.join(frontiers, valid.cap_key == frontiers.capacity).drop(frontiers.capacity)
+    hours = F.array_sort(F.collect_list(F.struct("hour", "demand")))
+    branches = demand_df.groupBy("branch").agg(F.transform(hours, lambda h: h["demand"]).alias("demands"))
+    branches = materialize(branches.withColumn("most", F.greatest(F.ceil(F.array_max("demands")), F.lit(1)).cast("int")))
+    # Capacities beyond the largest demand of all are one, so the set is bounded by demand.
+    most = branches.select(F.max("most")).scalar()
+    valid = valid.withColumn("cap_key", F.least("capacity", most))
+    capacities = valid.select(F.collect_set("cap_key")).scalar()
+    pairs = branches.select("branch", "demands", "most", F.explode(capacities).alias("cap_key"))
+    own = F.least("cap_key", "most")
+    required = F.transform("demands", lambda d: F.greatest(F.lit(1), F.ceil(d / own)).cast("int"))
+    pairs = pairs.select("branch", "cap_key", required.alias("required"))
+    frontiers = pairs.join(staffing.requirement_frontiers(pairs, catalog), "required").drop("required")
     cost = F.array_min(
         F.transform("frontier", lambda p: F.col("cost_full") * p["full"] + F.col("cost_part") * p["part"])
     )
-    return joined.select("request_id", "branch", "cost_full", "cost_part", "capacity", cost.alias("min_cost"))
+    return valid.join(frontiers, "cap_key").select(
+        "request_id", "branch", "cost_full", "cost_part", "capacity", cost.alias("min_cost")
+    )
 
 
 def staffing_request_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from visitflow.functions.columns import BOOLEAN_PATTERN, DECIMAL_PATTERN, SNAPSHOT_PATTERN, WHOLE_PATTERN
 from visitflow.sources import files
+from visitflow.sources.csv_records import read_typed_csv
 from visitflow.sources.uploads import INGEST_MISSING
 
 
@@ -116,7 +117,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     can check them.
     """
     if schema is not None:
-        return files.read_csv(spark, path, schema)
+        schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return read_typed_csv(spark, path, schema, missing=INGEST_MISSING)
     text = files.read_csv(spark, path)
     text = text.select(*[F.when(~F.col(f"`{c}`").isin(*INGEST_MISSING), F.col(f"`{c}`")).alias(c) for c in text.columns])
     checks = []

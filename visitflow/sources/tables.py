@@ -14,15 +14,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """Deal rows evenly to as many tasks as the session shuffles into.
-
-    For use before steps that write or decode several times what they read: a table stored
-    as one row group, or a few large files, would otherwise keep them in one task.
-    """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def visit_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "visit_export")
 
