@@ -183,7 +183,7 @@ class Codec:
     def forget(self) -> None:
         """Give back the memory of all that was learnt from texts."""
         self.transducer._reset()
-        self.memory = Memory(self._encode_units, limit=100_000)
+        self.memory = Memory(self._encode_units, limit=60_000)
 
     def _encode_units(self, missing: list[bytes]) -> Iterator[bytes]:
         encode = self.transducer.encode

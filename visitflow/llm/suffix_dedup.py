@@ -31,7 +31,7 @@ from visitflow.llm.tiles import meeting_groups
 
 LENGTH = 400
 GRAM = 64
-SEGMENT = 1 << 20  # bytes hashed at once
+SEGMENT = 1 << 19  # bytes hashed at once
 PLACE_BITS = 24  # enough for the places in two segments
 TILE = 4096  # contexts of one anchor hash compared at once
 SEEN_BITS = 26  # the set of repeated anchors has 2 ** SEEN_BITS bits: 8 MB
