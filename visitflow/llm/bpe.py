@@ -178,13 +178,12 @@ class Codec:
         self.transducer = Transducer(read_ranks(path), max_states)
         self.tokens = self.transducer.tokens
         self.pieces = regex.compile(split).findall
-        self.forget()
-
-    def forget(self) -> None:
-        """Give back the memory of all that was learnt from texts."""
-        self.transducer._reset()
         self.memory = Memory(self._encode_units, limit=60_000)
 
+    def close(self) -> None:
+        """Drop what refers back to the codec and its transducer, so that their room is free at once."""
+        self.memory = self.transducer.edges = None
+
     def _encode_units(self, missing: list[bytes]) -> Iterator[bytes]:
         encode = self.transducer.encode
         for unit in missing:
@@ -248,14 +247,14 @@ def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text") -> Da
 
     @F.pandas_udf("n_tokens long, token_ids binary, decodes_back boolean")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        own = codec(ranks_path)
+        own = Codec(ranks_path)
         try:
             for texts in batches:
                 ids = [own.encode(t) for t in texts]
                 same = [b"".join(part.encode() for part in own.decode(i)) == t for i, t in zip(ids, texts)]
                 yield pd.DataFrame(dict(zip(names, ([len(i) // 4 for i in ids], ids, same))))
         finally:
-            own.forget()  # the process may go on to tasks that need the memory
+            own.close()  # the process may go on to tasks that need the room
 
     coded = docs.select(F.struct("*").alias("row"), run(utf8(text)).alias("codes"))
     others = [F.col("row")[c].alias(c) for c in docs.columns if c not in (text, *names)]
