@@ -109,6 +109,24 @@ def quartile_fences(df: DataFrame, col: str, k: float = 1.5, accuracy: int | Non
     return qs.select(F.array(F.col("q")[0] - k * iqr, F.col("q")[1] + k * iqr)).scalar()
 
 
+def fences_in_turn(df: DataFrame, first: str, second: str, k: float = 1.5) -> tuple[Column, Column]:
+    """Exact fences of ``first``, and those of ``second`` over the rows inside the former.
+
+    Both come from one table of how often each pair of values occurs, so ``df`` is read once.
+    The second quartiles leave out pairs by a condition inside the aggregate: as a filter it
+    would move below the counting and make Spark read and count ``df`` again.
+    """
+    pairs = df.groupBy(first, second).agg(F.count("*").alias("times"))
+
+    def fences(value: Column) -> Column:
+        quartiles = pairs.select(F.percentile(value, [0.25, 0.75], F.col("times")).alias("q"))
+        reach = k * (F.col("q")[1] - F.col("q")[0])
+        return quartiles.select(F.array(F.col("q")[0] - reach, F.col("q")[1] + reach)).scalar()
+
+    outer = fences(F.col(first))
+    return outer, fences(F.when(within_fences(first, outer), F.col(second)))
+
+
 def within_fences(col: str, fences: Column) -> Column:
     """Inclusive fence test; null fences (empty input) keep nothing.
 
@@ -178,9 +196,13 @@ def flag_cohorts(raw: DataFrame, k: float = 1.5, accuracy: int | None = None) ->
     """
     df = working_visits(raw)
     non_negative = df.is_complete & (F.col("wait_min") >= 0) & (F.col("service_min") >= 0)
-    wait_fences = quartile_fences(df.filter(non_negative), "wait_min", k, accuracy)
-    after_wait = non_negative & within_fences("wait_min", wait_fences)
-    service_fences = quartile_fences(df.filter(after_wait), "service_min", k, accuracy)
+    if accuracy is None:
+        wait_fences, service_fences = fences_in_turn(df.filter(non_negative), "wait_min", "service_min", k)
+        after_wait = non_negative & within_fences("wait_min", wait_fences)
+    else:
+        wait_fences = quartile_fences(df.filter(non_negative), "wait_min", k, accuracy)
+        after_wait = non_negative & within_fences("wait_min", wait_fences)
+        service_fences = quartile_fences(df.filter(after_wait), "service_min", k, accuracy)
     no_outliers = after_wait & within_fences("service_min", service_fences)
     long_wait = (
         df.is_complete
