@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitflow.operators.quantiles import exact_quantiles
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -70,12 +72,11 @@ def box_stats(df: DataFrame, metrics: Sequence[str], by: Sequence[str] = (), k:
     keys = [*by, "metric"]
     long = melt(df, by, metrics).filter(F.col("value").isNotNull())
     vc = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    quart = vc.groupBy(*keys).agg(F.percentile("value", QUARTILES, F.col("cnt")).alias("_q"))
-    quart = quart.select(
+    quart = exact_quantiles(vc, keys, QUARTILES).select(
         *keys,
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
+        F.col("quantiles")[0].alias("q1"),
+        F.col("quantiles")[1].alias("median"),
+        F.col("quantiles")[2].alias("q3"),
     )
     iqr = F.col("q3") - F.col("q1")
     lo, hi = F.col("q1") - k * iqr, F.col("q3") + k * iqr
