@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -27,7 +26,7 @@ def texts(seed: int = 1, n: int = 60) -> list[str | None]:
     shared = [f"{sentence(rng, 40)} {passage} {sentence(rng, k)}" for k in range(6)]
     near = [plain[3].replace("a", "e", 1), plain[3] + " end", plain[4].upper(), plain[5], plain[5]]
     odd = [None, None, "", "", " \n\t ", "x", "one two", "a a a a a a a a", "  wide space 　", "é" * 700, "z" * 1000,
-           "<|endoftext|> in a text<|endoftext|>", "\n\nstarts late", "don't we'll  I'M", "😀 👩‍👩‍👧 é ẛ̣", "### $$$ ***"]
+           "<|endoftext|> in a text<|endoftext|>", "\n\nstarts late", "don't we'll  I'M", "😀 👩‍👩‍👧 é ẛ̣", "### $$$ ***"]
     return [*plain, *shared, *near, *odd]
 
 
@@ -50,8 +49,3 @@ def odd_tables(spark: SparkSession) -> list:
         spark.createDataFrame(repeated, SCHEMA),
         spark.createDataFrame([(1, "a b c d e f", "s", 5, "d", 6, 7, "n"), (2, "a b c", None, 5, "d", 6, 7, "n")], clash),
     ]
-
-
-@pytest.fixture(scope="module")
-def docs(spark):
-    return documents(spark).cache()

@@ -16,8 +16,8 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.made_up import docs, odd_tables, texts  # noqa
-from visitflow.llm import bpe, quality_model, quality_rules, token_counts, token_files
+from tests.llm.made_up import odd_tables, texts
+from visitflow.llm import bpe, quality_model, quality_rules, queries, token_counts, token_files
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 pytestmark = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no folder of vocabularies")
@@ -174,3 +174,14 @@ def test_odd_tables(spark, scratch):
         token_files.write_token_files(table, f"{scratch}/{n}", os.path.join(FOLDER, "word_bpe_49k.json"), end_id=2)
         back = token_files.read_token_files(spark, f"{scratch}/{n}").collect()
         assert sorted(str(r["doc_id"]) for r in back) == sorted(str(r["doc_id"]) for r in table.collect())
+
+
+def test_verdicts_follow_from_the_measurements(spark, small_dir):
+    rows = queries.quality_ledger(spark, small_dir).collect()
+    assert any(r["base_failed"] for r in rows) and any(r["kept"] for r in rows)
+    for r in rows:
+        failed = r["n_words"] < 50 or 100 * r["n_repeat_words"] > 50 * r["n_words"]
+        symbols = 10 * r["n_symbols"] > r["n_words"]
+        lines = r["n_lines"] >= 4 and 2 * r["n_dup_lines"] > r["n_lines"]
+        length = not 2 * r["n_words"] <= r["word_chars"] <= 20 * r["n_words"]
+        assert (r["base_failed"], r["kept"]) == (failed, not (failed or symbols or lines or length)), r

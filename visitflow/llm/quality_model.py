@@ -34,7 +34,7 @@ def structure(texts: list[bytes]) -> np.ndarray:
         np.log1p(words), np.minimum(chars / some, 50) / 5, np.minimum(symbols / some, 3), np.log1p(lines),
         dup_lines / np.maximum(lines, 1), repeats / some, capitals / np.maximum(chars, 1), digits / np.maximum(chars, 1),
         distinct / some, words < 50,
-    ])
+    ])
 
 
 def hashed_words(texts: list[bytes]) -> np.ndarray:
@@ -79,7 +79,7 @@ def fit(
     model = FactorisationMachine(
         figures.mean(axis=0), figures.std(axis=0) + 0.05, 0.0,
         np.zeros(size, np.float32), rng.normal(0, 0.01, (size, rank)).astype(np.float32),
-    )
+    )
     if not texts:
         model.factors[:] = 0
         return model

@@ -27,7 +27,11 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements and failed rules of every document, and the verdicts of two policies."""
     ledger = stored(quality_rules.rule_ledger(read_table(spark, tables_dir, "documents")), "quality_ledger")
-    return ledger.withColumns({"base_failed": ~quality_rules.passes("base"), "kept": quality_rules.passes("standard-1")})
+    return ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("standard-1").alias("kept"),
+        "n_lines", "failed_rules",
+    )
 
 
 def packed_token_ids(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
