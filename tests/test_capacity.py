@@ -18,7 +18,7 @@ def test_most_waiting(spark):
         ("b", at("04 10:00"), at("04 10:05")), ("b", at("04 10:00"), at("04 10:05")),  # repeated
         ("b", at("06 10:00"), at("06 10:00")), ("b", at("06 23:00"), at("07 01:00")), ("b", None, at("06 10:00")),
         (None, at("04 08:00"), at("04 08:20")),
-    ]
+    ]
     waits = spark.createDataFrame(rows, "branch string, wait_start timestamp_ntz, wait_end timestamp_ntz").repartition(3)
     found = {(r.branch, r.day.day): (r.waits, r.peak, r.peak_at) for r in capacity.most_waiting(waits).collect()}
     assert found == {

@@ -24,7 +24,7 @@ def test_text_with_a_line_break_is_no_date(spark):
     row = spark.createDataFrame([("20240304\n", "2024-03-04 08:00:00\n", 20240304.0)], "a string, b string, c double").select(
         columns.parse_compact_date("a"), columns.parse_wait_start("b"), columns.parse_compact_date("c").cast("string"),
         columns.parse_compact_date(F.lit("2024-03-04").cast("date")).cast("string"),
-    )
+    )
     assert tuple(row.first()) == (None, None, "2024-03-04", "2024-03-04")
 
 

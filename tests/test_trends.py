@@ -34,4 +34,4 @@ def test_spellings(spark):
     assert found == {
         "Tomografía": (5, "Tomografía", 8), "Tomografia": (2, "Tomografía", 8), "tomografía ": (1, "Tomografía", 8),
         "X  Ray": (1, "X  Ray", 2), "x ray": (1, "X  Ray", 2), "": (1, "", 1),
-    }
+    }

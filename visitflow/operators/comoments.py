@@ -37,7 +37,7 @@ def pair_sums(values: np.ndarray) -> dict[str, np.ndarray]:
     return {
         "n": mask.T @ mask, "sx": sums, "sy": sums.T, "sxx": squares, "syy": squares.T, "sxy": filled.T @ filled,
         "low_x": low, "high_x": high, "low_y": low.T, "high_y": high.T,
-    }
+    }
 
 
 def _summed(means: Mapping[str, list[float | None]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:

@@ -74,7 +74,7 @@ def chart_rows(prepared: DataFrame) -> DataFrame:
         chart("branch_mean_total_time", named.groupBy("branch").agg(F.avg("total_min").alias("mean")), "branch", everything, "mean"),
         chart("weekday_wait_histogram", stats.histogram(prepared, "wait_min", 40, by=["weekday"], bin_by=[]), "weekday", "bin", "count"),
         chart("total_time_density_histogram", total, everything, "bin", "density"),
-    ])
+    ])
 
 
 def write_branch_panels(prepared: DataFrame, folder: str, as_of: str = metrics.AS_OF) -> list[str]:
