@@ -1,8 +1,9 @@
 """Mixing sources to target weights, block by block.
 
 The words of each source are packed end to end and cut into blocks of equal length. A source
-gets as many slots as its target holds blocks. Every slot draws an output shard, so a
-shard's counts per source are multinomial, while each source keeps its total. A source's slots
+gets as many slots as its target holds blocks. How many of them go to each output shard is a
+multinomial draw, made before there are slots; so a shard's counts per source vary, while each
+source keeps its total. A source's slots
 walk through its blocks by a pseudorandom permutation: all blocks once before any repeats.
 Joining slots and blocks by source and index gives the mix.
 """
@@ -68,6 +69,31 @@ def permuted(index: Column, size: Column, *key: Column, rounds: int = 24) -> Col
     return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), index.cast("long"), round_)
 
 
+def _listed(rows: DataFrame, count: str, name: str) -> DataFrame:
+    """Each row ``count`` times, numbered from 0 in column ``name``.
+
+    The numbers are listed run by run, so that no array holds all of a large count's. The few
+    runs become many rows: they are dealt to all tasks, and never sent to each of them.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = rows.filter(F.col(count) > 0).withColumn("_run", F.explode(F.sequence(F.lit(0), F.floor((F.col(count) - 1) / SLOT_RUN))))
+    last = F.least((F.col("_run") + 1) * SLOT_RUN, count) - 1
+    dealt = runs.repartition(tasks, F.xxhash64(*rows.columns, "_run"))
+    return dealt.withColumn(name, F.explode(F.sequence(F.col("_run") * SLOT_RUN, last))).drop("_run")
+
+
+def shard_counts(sources: DataFrame, shards: int, seed: int) -> DataFrame:
+    """How many of each source's ``slots`` every shard gets: a multinomial draw of that many.
+
+    ``sources`` has one row per source, with its ``number``. Adds ``shard``, ``count`` and
+    ``before``, the source's slots in earlier shards. Shards that draw none have no row.
+    """
+    shard = F.pmod(F.xxhash64(F.lit(seed), "number", "_draw"), F.lit(shards)).alias("shard")
+    counts = _listed(sources, "slots", "_draw").groupBy(*sources.columns, shard).agg(F.count("*").alias("count"))
+    earlier = Window.partitionBy("number").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+
+
 def mix(
     docs: DataFrame,
     text: str = "text",
@@ -107,23 +133,16 @@ def mix(
     stop = F.least((F.col("index") + 1) * block, end)
     pieces = pieces.withColumn("first", begin - F.col("start")).withColumn("length", stop - begin).drop("size")
 
-    # A source's slots are listed run by run, so that no array holds all of a large source's.
     blocks = F.ceil(F.col("source_size") / block)
     slots = F.round(F.col("target") / F.col("source_size") * blocks).cast("long")
-    filled = sources.filter("source_size > 0").select("number", blocks.alias("_blocks"), slots.alias("_slots"))
-    runs = filled.filter("_slots > 0").withColumn(
-        "_run", F.explode(F.sequence(F.lit(0), F.floor((F.col("_slots") - 1) / SLOT_RUN)))
-    )
-    last = F.least((F.col("_run") + 1) * SLOT_RUN, "_slots") - 1
-    # The few runs become many slots: they are dealt to all tasks, and never sent to each of them.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    draws = runs.repartition(tasks, "number", "_run").withColumn("_draw", F.explode(F.sequence(F.col("_run") * SLOT_RUN, last)))
-    turn = F.floor(F.col("_draw") / F.col("_blocks"))
-    slots = draws.select(
+    filled = sources.filter("source_size > 0").select("number", blocks.alias("blocks"), slots.alias("slots"))
+    drawn = _listed(shard_counts(filled, shards, seed), "count", "_at").withColumn("_draw", F.col("before") + F.col("_at"))
+    turn = F.floor(F.col("_draw") / F.col("blocks"))
+    slots = drawn.select(
         "number",
-        permuted(F.col("_draw") % F.col("_blocks"), F.col("_blocks"), F.lit(seed), F.col("number"), turn).alias("index"),
+        permuted(F.col("_draw") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("number"), turn).alias("index"),
         turn.alias("turn"),
-        F.pmod(F.xxhash64(F.lit(seed), "number", "_draw"), F.lit(shards)).alias("shard"),
+        "shard",
         F.xxhash64(F.lit(seed + 1), "number", "_draw").alias("slot"),
     )
     return placed, slots.hint("merge").join(pieces, ["number", "index"])
