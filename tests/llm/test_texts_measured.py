@@ -114,6 +114,14 @@ def test_word_encoder_equals_the_library():
     assert [ids.tolist() for ids in token_files.WordEncoder(path).encode([t.encode() for t in every])] == expected
 
 
+def test_word_encoder_keeps_case_where_the_vocabulary_does():
+    path = f"{FOLDER}/byte_bpe_50k.json"
+    library = Tokenizer.from_file(path)
+    texts = ["The Quick brown FOX, twice.", "the quick brown fox , twice .", "", "  Two  spaces\n"]
+    found = [ids.tolist() for ids in token_files.WordEncoder(path).encode([t.encode() for t in texts])]
+    assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packed_ids_come_back_with_escapes():
     rng = np.random.default_rng(4)
     streams = [rng.integers(0, 2 ** rng.integers(1, 64, dtype=np.int64), n, np.uint64) for n in (0, 1, 59, 60, 61, 9000, 20000)]

@@ -167,7 +167,8 @@ class WordEncoder:
     Words go to the library in lower case and apart from marks behind them, as the
     vocabulary's own normaliser and split would have them; words with ``<``, which may hold
     special tokens, go as they are. Plain words go many at a time, past the normaliser and the split: the
-    suffix of each word's last token tells them apart again.
+    suffix of each word's last token tells them apart again. Where a vocabulary gives words in
+    lower case other ids than it gives the text, whole texts go to the library.
     """
 
     def __init__(self, path: str):
@@ -183,6 +184,11 @@ class WordEncoder:
         self.closes = np.zeros(max(vocab.values()) + 1, bool)
         self.closes[[i for token, i in vocab.items() if suffix and token.endswith(suffix)]] = True
         self.memory = Memory(self._encode)
+        sample = b"The first word, AND the Last."
+        self.by_word = self._whole(sample).tobytes() == b"".join(self._encode(_words(sample)))
+
+    def _whole(self, text: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4")
 
     def _encode(self, words: list[bytes]) -> list[bytes]:
         texts = [word.decode("utf-8", "replace") for word in words]
@@ -203,6 +209,9 @@ class WordEncoder:
         return found
 
     def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        if not self.by_word:
+            yield from map(self._whole, texts)
+            return
         words = [_words(text) for text in texts]
         known = self.memory.of(chain.from_iterable(words))
         for own in words:
