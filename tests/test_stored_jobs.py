@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.test_uploads import ROOT, _csv, _listing, _xlsx
@@ -172,3 +173,23 @@ def test_one_history_from_mixed_files(spark, scratch):
         ("b.xlsx", 1): (12, None, dt.date(2024, 3, 5), dt.datetime(2024, 3, 5, 8, 30), None),
         ("b.xlsx", 3): (None, None, dt.date(2024, 3, 5), None, None),
     }
+
+
+def test_many_files_with_few_layouts_need_few_writes_and_reads(spark, scratch, monkeypatch):
+    """Files with the same columns share Spark jobs, and one that cannot be written harms no other."""
+    files = [(f"{ROOT}/n {n}.csv", _csv(["x,y", *(f"{a},{b}" for a, b in ((1, 2), (2, 1), (3, 4), (4, 3 + n)))])) for n in range(30)]
+    files += [(f"{ROOT}/twice.csv", _csv(["x,X", "1,2"])), (f"{ROOT}/empty.csv", _csv(["x,y"]))]
+    _listing(spark, files).write.parquet(f"{scratch}/upload_files.parquet")
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: (writes.append(path), write(self, path, *a, **k))[1])
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", lambda self, name, *a, **k: pytest.fail(f"{name} has a write of its own"))
+    found = stored_tables.stored_table_correlations(spark, scratch)
+    assert len(writes) < 8
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") < 8
+    cells = {(r.table_name, r.row_metric, r.col_metric): (r.n, r.r) for r in found.collect()}
+    assert len(cells) == 30 * 4
+    for n in range(30):
+        assert cells[f"n_{n}", "x", "y"] == (4, pytest.approx(np.corrcoef([1, 2, 3, 4], [2, 1, 4, 3 + n])[0, 1]))
+    audit = uploads.ingest(spark, uploads.upload_files(spark, scratch), "t_alike", f"{scratch}/db")["audit"]
+    assert {r.table_name: r.status for r in audit.collect() if not r.table_name.startswith("n_")} == {"twice": "failed", "empty": "empty"}
+    assert spark.table("t_alike.n_7").orderBy("x").collect()[3].y == 10 and spark.table("t_alike.empty").count() == 0

@@ -13,11 +13,11 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SUMS = ("n", "sx", "sy", "sxx", "syy", "sxy")
-_PAIR = "table_name string, x int, y int, " + ", ".join(f"{s} double" for s in _SUMS)
+_PAIR = "kind int, table_name string, x int, y int, " + ", ".join(f"{s} double" for s in _SUMS)
 _PAIR += ", low_x double, high_x double, low_y double, high_y double"
 
 
@@ -41,12 +41,12 @@ def pair_sums(values: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def _summed(means: Mapping[str, list[float | None]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def frame(table: str, total: dict[str, np.ndarray]) -> pd.DataFrame:
+    def frame(kind: int, table: str, total: dict[str, np.ndarray]) -> pd.DataFrame:
         x, y = np.triu_indices(len(total["n"]))
-        return pd.DataFrame({"table_name": table, "x": x, "y": y} | {k: v[x, y] for k, v in total.items()})
+        return pd.DataFrame({"kind": kind, "table_name": table, "x": x, "y": y} | {k: v[x, y] for k, v in total.items()})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, total = None, {}
+        kind, table, total = None, None, {}
         for batch in batches:
             for name, rows in batch.groupby("table_name", sort=False):
                 centre = np.array([0.0 if m is None else m for m in means[name]])
@@ -54,14 +54,14 @@ def _summed(means: Mapping[str, list[float | None]]) -> Callable[[Iterator[pd.Da
                 found = pair_sums(values)
                 if name != table:
                     if total:
-                        yield frame(table, total)
-                    table, total = name, found
+                        yield frame(kind, table, total)
+                    kind, table, total = rows["kind"].iloc[0], name, found
                     continue
                 for key, value in found.items():
                     merge = np.fmin if key.startswith("low") else np.fmax if key.startswith("high") else np.add
                     total[key] = merge(total[key], value)
         if total:
-            yield frame(table, total)
+            yield frame(kind, table, total)
 
     return run
 
@@ -73,23 +73,37 @@ def correlations(tables: Mapping[str, tuple[DataFrame, list[str]]]) -> DataFrame
     have both; ``r`` is null if there are fewer than two, or one of the metrics is constant in
     them. NaN counts as missing. None if no table has metrics.
     """
-    parts, centres = [], []
-    names = {table: metrics for table, (_, metrics) in tables.items() if metrics}
-    for table, metrics in names.items():
-        rows = tables[table][0]
-        values = [F.col(f"`{m}`").cast("double") for m in metrics]
-        known = [F.when(~F.isnan(v), v) for v in values]
-        parts.append(rows.select(F.lit(table).alias("table_name"), F.array(*known).alias("metrics")))
-        centres.append(rows.agg(F.array(*[F.avg(v) for v in known]).alias("means")).select(F.lit(table).alias("table_name"), "means"))
+    return correlations_together(
+        [(rows, F.lit(table), metrics) for table, (rows, metrics) in tables.items()]
+    )
+
+
+def correlations_together(groups: list[tuple[DataFrame, Column, list[str]]]) -> DataFrame | None:
+    """:func:`correlations` of tables that come in groups with the same metrics.
+
+    Each group has the rows of all its tables, a column expression that names a row's table, and
+    the metrics. The query plan grows with the groups, not with the tables.
+    """
+    parts = []
+    names = [metrics for _, _, metrics in groups if metrics]
+    for rows, table, metrics in groups:
+        if metrics:
+            values = [F.col(f"`{m}`").cast("double") for m in metrics]
+            known = F.array(*[F.when(~F.isnan(v), v) for v in values])
+            parts.append(rows.select(F.lit(len(parts)).alias("kind"), table.alias("table_name"), known.alias("metrics")))
     if not parts:
         return None
-    while len(parts) > 1:  # merged in pairs, so the plan stays flat for many tables
+    centres = [
+        part.groupBy("table_name").agg(F.array(*[F.avg(F.col("metrics")[i]) for i in range(len(metrics))]).alias("means"))
+        for part, metrics in zip(parts, names)
+    ]
+    while len(parts) > 1:  # merged in pairs, so the plan stays flat for many groups
         parts = [a.unionAll(*b) if b else a for a, *b in (parts[i : i + 2] for i in range(0, len(parts), 2))]
         centres = [a.unionAll(*b) if b else a for a, *b in (centres[i : i + 2] for i in range(0, len(centres), 2))]
     means = {r["table_name"]: r["means"] for r in centres[0].collect()}  # one number per column
     sums = parts[0].mapInPandas(_summed(means), _PAIR)
     ends = [getattr(F, "min" if c.startswith("low") else "max")(c).alias(c) for c in ("low_x", "high_x", "low_y", "high_y")]
-    pairs = sums.groupBy("table_name", "x", "y").agg(*[F.sum(s).alias(s) for s in _SUMS], *ends)
+    pairs = sums.groupBy("kind", "table_name", "x", "y").agg(*[F.sum(s).alias(s) for s in _SUMS], *ends)
 
     n = F.col("n")
     spread = [n * F.col(f"s{a}{a}") - F.col(f"s{a}") * F.col(f"s{a}") for a in "xy"]
@@ -98,9 +112,9 @@ def correlations(tables: Mapping[str, tuple[DataFrame, list[str]]]) -> DataFrame
     r = F.when(F.col("x") == F.col("y"), F.lit(1.0)).otherwise(F.try_divide(shared, F.sqrt(spread[0]) * F.sqrt(spread[1])))
     result = pairs.withColumn("r", F.when((n > 1) & varies, F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))))
     both = F.array(F.struct(F.col("x").alias("a"), F.col("y").alias("b")), F.when(F.col("x") != F.col("y"), F.struct(F.col("y").alias("a"), F.col("x").alias("b"))))
-    cells = result.select("table_name", F.explode(F.filter(both, lambda c: c.isNotNull())).alias("at"), "n", "r")
-    spelled = tables[next(iter(names))][0].sparkSession.createDataFrame(list(names.items()), "table_name string, metrics array<string>")
-    return cells.join(spelled, "table_name").select(
+    cells = result.select("kind", "table_name", F.explode(F.filter(both, lambda c: c.isNotNull())).alias("at"), "n", "r")
+    spelled = sums.sparkSession.createDataFrame(list(enumerate(names)), "kind int, metrics array<string>")
+    return cells.join(spelled, "kind").select(
         "table_name", F.get("metrics", F.col("at.a")).alias("row_metric"), F.get("metrics", F.col("at.b")).alias("col_metric"),
         F.col("n").cast("long").alias("n"), "r",
     )

@@ -6,6 +6,7 @@ its files have changed.
 
 from __future__ import annotations
 
+import json
 import logging
 from functools import reduce
 
@@ -111,14 +112,25 @@ def stored_table_dashboard(spark: SparkSession, tables_dir: str, table_name: str
 
 
 def stored_table_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per stored table with rows, the Pearson matrix of its numeric columns but dates and keys."""
-    store = stored_uploads(spark, tables_dir)
-    tables = {}
-    for entry in registry.current(spark, store).filter("row_count > 0").orderBy("table_name").collect():
-        rows = registry.read_stored(spark, store, entry["table_name"])
-        kinds = [f.name for f in rows.schema if isinstance(f.dataType, (T.LongType, T.DoubleType))]
-        tables[entry["table_name"]] = rows, [name for name in kinds if name not in NO_METRICS]
-    found = comoments.correlations(tables)
+    """Per stored table with rows, the Pearson matrix of its numeric columns but dates and keys.
+
+    Tables with the same metrics are read together; a row's folder tells its table.
+    """
+    stored = registry.current(spark, stored_uploads(spark, tables_dir)).filter("row_count > 0")
+    folders: dict[tuple, list[str]] = {}
+    for alike in stored.groupBy("columns").agg(F.collect_list("path").alias("paths")).collect():
+        fields = T.StructType.fromJson(json.loads(alike["columns"])).fields
+        metrics = [f for f in fields if isinstance(f.dataType, (T.LongType, T.DoubleType)) and f.name not in NO_METRICS]
+        if metrics:
+            folders.setdefault(tuple((f.name, f.dataType) for f in metrics), []).extend(alike["paths"])
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    groups = []
+    for metrics, paths in folders.items():
+        rows = spark.read.schema(T.StructType([T.StructField(*m) for m in metrics])).parquet(*paths)
+        groups.append((rows, folder, [name for name, _ in metrics]))
+    found = comoments.correlations_together(groups)
     if found is None:
         return spark.createDataFrame([], "table_name string, row_metric string, col_metric string, n bigint, r double")
-    return found
+    names = stored.select(F.element_at(F.split("path", "/"), -1).alias("folder"), F.col("table_name").alias("name"))
+    named = found.join(names, found["table_name"] == names["folder"])
+    return named.select(F.col("name").alias("table_name"), "row_metric", "col_metric", "n", "r")

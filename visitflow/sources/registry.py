@@ -66,4 +66,6 @@ def read_stored(spark: SparkSession, store: str, table_name: str | None = None)
     entry = tables.filter(F.col("table_name") == name).first()
     if entry is None:
         raise ValueError(f"no table {name!r} is stored")
-    return spark.read.schema(T.StructType.fromJson(json.loads(entry["columns"]))).parquet(entry["path"])
+    schema = T.StructType.fromJson(json.loads(entry["columns"]))
+    # A table without rows may have no folder.
+    return spark.read.schema(schema).parquet(entry["path"]) if entry["row_count"] else spark.createDataFrame([], schema)
