@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import minutes, raw_visits
 from visitflow.operators import cleaning
+from visitflow.plans import cohorts
 
 
 def test_iqr_filter_is_sequential(spark):
@@ -94,3 +95,14 @@ def test_filter_chronological(spark):
         "wait_start timestamp_ntz, wait_end timestamp_ntz",
     )
     assert cleaning.filter_chronological(df).count() == 2
+
+
+def test_an_export_stores_each_visit_once(spark, scratch):
+    """A visit in all five cohorts is written once beside the CSV exports, not once per cohort."""
+    rows = [{"TEPMinutos": 30.0, "ReservacionSP": n} for n in range(6)] + [{"Sucursal": None}]
+    raw_visits(spark, rows).write.parquet(f"{scratch}/visit_export.parquet")
+    found = cohorts.clean_visit_export(spark, scratch, f"{scratch}/out")
+    assert {r.cohort: r["count"] for r in found.groupBy("cohort").count().collect()} == dict.fromkeys(cleaning.ALL_COHORTS, 6)
+    assert spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(f"{scratch}/out").count() == 6
+    for name in cleaning.ALL_COHORTS[1:]:
+        assert spark.read.option("header", True).csv(f"{scratch}/out/{name}").count() == 6
