@@ -193,3 +193,12 @@ def test_many_files_with_few_layouts_need_few_writes_and_reads(spark, scratch, m
     audit = uploads.ingest(spark, uploads.upload_files(spark, scratch), "t_alike", f"{scratch}/db")["audit"]
     assert {r.table_name: r.status for r in audit.collect() if not r.table_name.startswith("n_")} == {"twice": "failed", "empty": "empty"}
     assert spark.table("t_alike.n_7").orderBy("x").collect()[3].y == 10 and spark.table("t_alike.empty").count() == 0
+
+
+def test_records_of_many_small_files_are_staged_in_few(spark):
+    """The number of staged files follows the tasks that decode, not the files that they decode."""
+    listing = _listing(spark, [(f"{ROOT}/s{n}.csv", _csv(["Fecha,x", "20240301,1", "19991231,2"])) for n in range(40)]).coalesce(2)
+    records = uploads.staged_records(spark, listing)
+    assert len(records.inputFiles()) <= 2
+    rejected = records.filter("row_number > 0").groupBy("rejected_by").count()
+    assert {tuple(r) for r in rejected.collect()} == {("Fecha", 40), (None, 40)}
