@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.catalog import Catalog
 
 from tests.test_uploads import ROOT, _csv, _listing, _xlsx
 from visitflow.operators.comoments import correlations
@@ -202,3 +203,17 @@ def test_records_of_many_small_files_are_staged_in_few(spark):
     assert len(records.inputFiles()) <= 2
     rejected = records.filter("row_number > 0").groupBy("rejected_by").count()
     assert {tuple(r) for r in rejected.collect()} == {("Fecha", 40), (None, 40)}
+
+
+def test_tables_with_the_same_columns_are_declared_once(spark, scratch, monkeypatch):
+    declared, create = [], Catalog.createTable
+    monkeypatch.setattr(Catalog, "createTable", lambda self, name, *a, **k: (declared.append(name), create(self, name, *a, **k))[1])
+    for load, rows in enumerate((["20240301,a", "20240302,b"], ["20240303,c"])):
+        files = [(f"{ROOT}/d{n}.csv", _csv([f"Fecha,it's `{n % 2}`", *rows])) for n in range(12)]
+        audit = uploads.ingest(spark, _listing(spark, files), "t_declared", f"{scratch}/db here")["audit"]
+        assert {r.status for r in audit.collect()} == {"loaded"} and len(declared) == 2 * (load + 1)
+        for n in range(12):
+            table = spark.table(f"t_declared.d{n}")
+            assert table.dtypes == [("Fecha", "timestamp_ntz"), (f"it's `{n % 2}`", "string")]
+            assert sorted(r[1] for r in table.collect()) == [r[-1] for r in rows]
+    assert len(spark.catalog.listTables("t_declared")) == 12
